@@ -1,0 +1,52 @@
+-- Games, distinct reviews and positive reviews per tag and price band.
+WITH parsed AS (
+  SELECT line_no,
+         json_type(line, '$.app_id') AS id_type,
+         json_extract_string(line, '$.app_id') AS id_text,
+         json_exists(line, '$.app_id') AS has_id,
+         json_exists(line, '$.tags') AS has_tags,
+         json_type(line, '$.tags') AS tags_type,
+         line
+  FROM games_metadata
+), usable AS (
+  SELECT line_no,
+         CASE WHEN id_type IN ('BIGINT', 'UBIGINT') THEN CAST(id_text AS BIGINT)
+              WHEN id_type = 'DOUBLE' THEN CAST(trunc(CAST(id_text AS DOUBLE)) AS BIGINT)
+              WHEN id_type = 'BOOLEAN' THEN CASE WHEN id_text = 'true' THEN 1 ELSE 0 END
+              WHEN id_type = 'VARCHAR' AND regexp_full_match(trim(id_text), '[+-]?[0-9]+')
+                   THEN CAST(trim(id_text) AS BIGINT)
+         END AS app_id,
+         CASE WHEN tags_type = 'ARRAY' THEN CAST(json_extract(line, '$.tags') AS VARCHAR[])
+              ELSE CAST([] AS VARCHAR[]) END AS tags
+  FROM parsed WHERE has_id AND has_tags
+), staged AS (
+  SELECT app_id, arg_min(tags, line_no) AS tags FROM usable WHERE app_id IS NOT NULL GROUP BY app_id
+), tags AS (
+  SELECT DISTINCT app_id, tag FROM (SELECT app_id, unnest(tags) AS tag FROM staged WHERE len(tags) > 0)
+  WHERE tag IS NOT NULL
+), bands AS (
+  SELECT DISTINCT app_id,
+    CASE WHEN price_final BETWEEN 1 AND 2 THEN 'a' WHEN price_final BETWEEN 2 AND 3 THEN 'b'
+         WHEN price_final BETWEEN 3 AND 4 THEN 'c' WHEN price_final BETWEEN 4 AND 6 THEN 'd'
+         WHEN price_final BETWEEN 6 AND 10 THEN 'e' WHEN price_final BETWEEN 10 AND 15 THEN 'f'
+         WHEN price_final BETWEEN 15 AND 20 THEN 'g' WHEN price_final BETWEEN 20 AND 25 THEN 'h'
+         WHEN price_final BETWEEN 25 AND 30 THEN 'i' WHEN price_final BETWEEN 30 AND 35 THEN 'j'
+         WHEN price_final BETWEEN 35 AND 40 THEN 'k' WHEN price_final BETWEEN 41 AND 45 THEN 'l'
+         WHEN price_final BETWEEN 46 AND 50 THEN 'm' WHEN price_final BETWEEN 51 AND 55 THEN 'n'
+         WHEN price_final BETWEEN 56 AND 60 THEN 'o' WHEN price_final BETWEEN 61 AND 65 THEN 'p'
+         WHEN price_final BETWEEN 66 AND 70 THEN 'q' WHEN price_final BETWEEN 71 AND 75 THEN 'r'
+         WHEN price_final BETWEEN 76 AND 80 THEN 's' WHEN price_final BETWEEN 81 AND 85 THEN 't'
+         WHEN price_final BETWEEN 86 AND 90 THEN 'u' WHEN price_final BETWEEN 91 AND 95 THEN 'v'
+         WHEN price_final BETWEEN 96 AND 100 THEN 'w' WHEN price_final BETWEEN 101 AND 105 THEN 'x'
+         WHEN price_final BETWEEN 106 AND 110 THEN 'y' WHEN price_final BETWEEN 111 AND 300 THEN 'z'
+    END AS price_category
+  FROM games WHERE NOT coalesce(regexp_matches(title, 'dlc|soundtrack', 'i'), false)
+), reviews AS (
+  SELECT app_id, count(*) AS n,
+         count(*) FILTER (WHERE lower(trim(is_recommended)) = 'true') AS p
+  FROM (SELECT DISTINCT ON (review_id) * FROM recommendations) GROUP BY app_id
+)
+SELECT t.tag, b.price_category, count(*) AS games,
+       CAST(coalesce(sum(r.n), 0) AS BIGINT) AS reviews, CAST(coalesce(sum(r.p), 0) AS BIGINT) AS positive
+FROM tags t JOIN bands b ON t.app_id = b.app_id LEFT JOIN reviews r ON t.app_id = r.app_id
+GROUP BY t.tag, b.price_category
