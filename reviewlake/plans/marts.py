@@ -72,7 +72,12 @@ def game_price_bands(games: DataFrame) -> DataFrame:
 
 
 def price_review_summary(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Reviewed games, reviews and positive reviews per price band, band order, NULL last.
+    """Reviewed games, reviews and positive reviews per price band, band order, NULL last."""
+    return price_review_summary_from_counts(stg_games, review_counts(reviews))
+
+
+def price_review_summary_from_counts(stg_games: DataFrame, counts: DataFrame) -> DataFrame:
+    """The price-band summary from per-game ``(app_id, total_reviews, positive_reviews)``.
 
     A game listed k times in staging has each of its staged rows counted with k
     times its review counts (the listing is joined with itself on ``app_id``);
@@ -82,7 +87,6 @@ def price_review_summary(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
     banded = stg_games.select("app_id", price_band("price_final").alias("price_category"))
     rows_per_band = banded.groupBy("app_id", "price_category").agg(F.count(F.lit(1)).alias("n_band"))
     copies = banded.groupBy("app_id").agg(F.count(F.lit(1)).alias("k"))
-    counts = review_counts(reviews)
     joined = rows_per_band.join(copies, "app_id").join(counts, "app_id")
     weight = F.col("n_band") * F.col("k")
     return (joined.groupBy("price_category")

@@ -39,13 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder path under the shared checkpoint folder for one run's output.
+    """A fresh folder path for one run's scratch output, on shared storage.
 
-    Raises when the session names no checkpoint folder: a machine-local
-    temporary folder would not be visible to the executors of a cluster.
+    It lies under the checkpoint folder the cluster names in
+    ``spark.checkpoint.dir``; a session without one falls back to its table
+    warehouse folder, which is shared storage as well.  A machine-local
+    temporary folder is never used, since executors on other hosts could not
+    see it.
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write scratch "
-                           "output need a shared folder")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
@@ -46,6 +47,15 @@ def declare_table(spark: SparkSession, name: str, ddl: str) -> None:
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
 
 
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Declare an empty Parquet table with ``schema`` unless it exists already."""
+    if spark.catalog.tableExists(name):
+        return
+    location = table_location(spark, name)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+
+
 def load_typed(df: DataFrame, name: str, ddl: str) -> DataFrame:
     """Full refresh into a table with declared column types.
 
