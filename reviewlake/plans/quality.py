@@ -119,8 +119,13 @@ def metadata_coverage(games: DataFrame, staged_metadata: DataFrame) -> DataFrame
 
 
 def _column_profile(df: DataFrame, table: str, invalid: dict[str, F.Column]) -> DataFrame:
-    """Per-column counts of one table in a single aggregation pass, then unpivoted."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    """Per-column counts of one table in a single aggregation pass, then unpivoted.
+
+    Distinct rows are counted as distinct structs of all columns; Spark plans
+    that as a grouping on the row first, so the count spreads over all tasks.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_rows")]
     for field in df.schema.fields:
         c = F.col(field.name)
         aggs.append(F.count_if(c.isNull()).alias(f"nulls__{field.name}"))
@@ -135,16 +140,11 @@ def _column_profile(df: DataFrame, table: str, invalid: dict[str, F.Column]) ->
         nans = F.col(f"nans__{name}") if isinstance(field.dataType, (T.DoubleType, T.FloatType)) \
             else F.lit(None).cast("bigint")
         inv = F.col(f"invalid__{name}") if name in invalid else F.lit(None).cast("bigint")
-        entries.append(F.struct(F.lit(name).alias("column_name"), F.col("rows"),
-                                F.col(f"nulls__{name}").alias("nulls"),
-                                nans.cast("bigint").alias("nans"), inv.cast("bigint").alias("invalid")))
-    columns = (profile.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-               .withColumn("table_name", F.lit(table)))
-    distinct_rows = (df.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
-                     .withColumn("table_name", F.lit(table)))
-    return (columns.join(distinct_rows, "table_name")
-            .select("table_name", "column_name", "rows", "nulls", "nans", "invalid",
-                    (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows")))
+        entries.append(F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),
+                                F.col("rows"), F.col(f"nulls__{name}").alias("nulls"),
+                                nans.cast("bigint").alias("nans"), inv.cast("bigint").alias("invalid"),
+                                (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows")))
+    return profile.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def data_quality_report(games: DataFrame, reviews: DataFrame, users: DataFrame) -> DataFrame:
