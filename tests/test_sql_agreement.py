@@ -9,7 +9,8 @@ import pytest
 
 from reviewlake.plans import analytics, jobs, quality, reference_sql
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from conftest import data_dir
+from helpers import assert_same_rows, duckdb_rows
 
 CASES = [
     (jobs.stage_games_job, "staged_catalogue"),
