@@ -16,7 +16,9 @@ from reviewlake.schemas import EXCLUDED_TITLE_PATTERN, NULL_TOKENS, PRICE_BANDS
 # Review dates: trimmed text of a calendar date, optionally followed by a time.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of parsed text: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+_WHITESPACE = " \t\n\x0b\x0c\r"
 
 
 def col_of(c: Column | str) -> Column:
@@ -24,8 +26,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (spaces, tabs and line breaks)."""
+    return F.btrim(col_of(c), F.lit(_WHITESPACE))
 
 
 def nan_to_null(c: Column | str) -> Column:
