@@ -1,0 +1,39 @@
+-- Rows of the four core tables written by the promotion job.
+WITH staged_games AS (
+  SELECT app_id, positive_ratio, price_final FROM games
+  WHERE NOT coalesce(regexp_matches(title, 'dlc|soundtrack', 'i'), false)
+), usable AS (
+  SELECT line_no,
+         CASE WHEN json_type(line, '$.app_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(line, '$.app_id') AS BIGINT)
+              WHEN json_type(line, '$.app_id') = 'DOUBLE' THEN CAST(trunc(CAST(json_extract_string(line, '$.app_id') AS DOUBLE)) AS BIGINT)
+              WHEN json_type(line, '$.app_id') = 'BOOLEAN' THEN CASE WHEN json_extract_string(line, '$.app_id') = 'true' THEN 1 ELSE 0 END
+              WHEN json_type(line, '$.app_id') = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(line, '$.app_id')), '[+-]?[0-9]+')
+                   THEN CAST(trim(json_extract_string(line, '$.app_id')) AS BIGINT)
+         END AS app_id,
+         CASE WHEN json_type(line, '$.tags') = 'ARRAY' THEN CAST(json_extract(line, '$.tags') AS VARCHAR[])
+              ELSE CAST([] AS VARCHAR[]) END AS tags
+  FROM games_metadata WHERE json_exists(line, '$.app_id') AND json_exists(line, '$.tags')
+), staged_meta AS (
+  SELECT app_id, arg_min(tags, line_no) AS tags FROM usable WHERE app_id IS NOT NULL GROUP BY app_id
+), bands AS (
+  SELECT DISTINCT
+    CASE WHEN price_final BETWEEN 1 AND 2 THEN 'a' WHEN price_final BETWEEN 2 AND 3 THEN 'b'
+         WHEN price_final BETWEEN 3 AND 4 THEN 'c' WHEN price_final BETWEEN 4 AND 6 THEN 'd'
+         WHEN price_final BETWEEN 6 AND 10 THEN 'e' WHEN price_final BETWEEN 10 AND 15 THEN 'f'
+         WHEN price_final BETWEEN 15 AND 20 THEN 'g' WHEN price_final BETWEEN 20 AND 25 THEN 'h'
+         WHEN price_final BETWEEN 25 AND 30 THEN 'i' WHEN price_final BETWEEN 30 AND 35 THEN 'j'
+         WHEN price_final BETWEEN 35 AND 40 THEN 'k' WHEN price_final BETWEEN 41 AND 45 THEN 'l'
+         WHEN price_final BETWEEN 46 AND 50 THEN 'm' WHEN price_final BETWEEN 51 AND 55 THEN 'n'
+         WHEN price_final BETWEEN 56 AND 60 THEN 'o' WHEN price_final BETWEEN 61 AND 65 THEN 'p'
+         WHEN price_final BETWEEN 66 AND 70 THEN 'q' WHEN price_final BETWEEN 71 AND 75 THEN 'r'
+         WHEN price_final BETWEEN 76 AND 80 THEN 's' WHEN price_final BETWEEN 81 AND 85 THEN 't'
+         WHEN price_final BETWEEN 86 AND 90 THEN 'u' WHEN price_final BETWEEN 91 AND 95 THEN 'v'
+         WHEN price_final BETWEEN 96 AND 100 THEN 'w' WHEN price_final BETWEEN 101 AND 105 THEN 'x'
+         WHEN price_final BETWEEN 106 AND 110 THEN 'y' WHEN price_final BETWEEN 111 AND 300 THEN 'z'
+    END AS price_category
+  FROM staged_games WHERE app_id IN (SELECT app_id FROM recommendations)
+)
+SELECT 'core.games' AS table_name, (SELECT count(*) FROM staged_games) AS row_count
+UNION ALL SELECT 'core.recommendations', (SELECT count(*) FROM recommendations)
+UNION ALL SELECT 'core.users', (SELECT count(*) FROM users)
+UNION ALL SELECT 'core.metadata', (SELECT count(*) FROM staged_meta WHERE len(tags) > 0)

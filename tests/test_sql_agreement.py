@@ -52,8 +52,17 @@ CASES = [
     (analytics.reviews_per_month_job, "monthly_reviews"),
     (analytics.user_activity_job, "reviewer_activity"),
     (analytics.user_review_reconciliation_job, "stated_vs_delivered_reviews"),
+    (analytics.spearman_per_game_job, "ranked_score_playtime_correlation"),
+    (analytics.price_positive_correlation_job, "ranked_price_positive_share_correlation"),
+    (quality.stage_metadata_quarantine_job, "quarantined_metadata_lines"),
+    (jobs.full_refresh_job, "warehouse_table_sizes"),
+    (jobs.full_refresh_clean_job, "warehouse_table_sizes_clean"),
+    (jobs.promote_to_core_job, "core_table_sizes"),
+    (jobs.stage_csv_inputs_job, "staged_input_sizes"),
 ]
 
+STRICT_CASES = [(jobs.stage_games_strict_job, "strictly_typed_catalogue")]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[1] for c in CASES])
@@ -62,3 +71,10 @@ def test_job_matches_sql(spark, folder, job, sql_name):
     actual = [tuple(r) for r in job(spark, input_dir).collect()]
     expected = duckdb_rows(input_dir, reference_sql(sql_name))
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("job,sql_name", STRICT_CASES, ids=[c[1] for c in STRICT_CASES])
+def test_strict_job_matches_sql(spark, job, sql_name):
+    input_dir = str(data_dir() / "sf0.01")
+    actual = [tuple(r) for r in job(spark, input_dir).collect()]
+    assert_same_rows(actual, duckdb_rows(input_dir, reference_sql(sql_name)))
