@@ -195,3 +195,64 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in marts.review_counts(base.coalesce(1)).collect())
     many = sorted(tuple(r) for r in marts.review_counts(base.repartition(13)).collect())
     assert one == many
+
+
+def test_quality_report_matches_brute_force(spark):
+    import math
+
+    import duckdb
+
+    from reviewlake.plans import quality
+
+    d = data_dir_for("odd")
+    got = {(r.table_name, r.column_name): tuple(r)[2:]
+           for r in quality.data_quality_report_job(spark, d).collect()}
+    expected = {}
+    invalid_checks = {
+        ("recommendations", "date"): lambda v: _review_date_ok(v),
+        ("recommendations", "is_recommended"): lambda v: v.strip(" \t\n\r").lower() in ("true", "false"),
+        ("games", "date_release"): lambda v: _iso_date_ok(v),
+    }
+    for table in ("games", "recommendations", "users"):
+        rel = duckdb.sql(f"SELECT * FROM '{d}/{table}.parquet'")
+        cols, types = rel.columns, [str(t) for t in rel.types]
+        rows = rel.fetchall()
+        distinct = {tuple(("nan",) if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows}
+        for i, (c, t) in enumerate(zip(cols, types)):
+            vals = [r[i] for r in rows]
+            nans = sum(isinstance(v, float) and math.isnan(v) for v in vals) if t == "DOUBLE" else None
+            check = invalid_checks.get((table, c))
+            invalid = sum(v is not None and not check(v) for v in vals) if check else None
+            expected[(table, c)] = (len(rows), sum(v is None for v in vals), nans, invalid,
+                                    len(rows) - len(distinct))
+    assert got == expected
+
+
+def data_dir_for(folder):
+    from conftest import data_dir
+    return str(data_dir() / folder)
+
+
+def _iso_date_ok(v):
+    import datetime
+    import re
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+        return False
+    try:
+        datetime.date.fromisoformat(v)
+        return True
+    except ValueError:
+        return False
+
+
+def _review_date_ok(v):
+    import datetime
+    import re
+    s = v.strip(" \t\n\r\x0b\x0c")
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", s):
+        return False
+    try:
+        datetime.datetime.fromisoformat(s)
+        return True
+    except ValueError:
+        return False
