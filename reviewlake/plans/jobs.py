@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reviewlake import schemas as S
 from reviewlake.plans import core, marts, staging
 from reviewlake.sinks.tables import load_typed, refresh_table, replace_view, table_row_counts
+from reviewlake.sources.files import read_text_lines
 from reviewlake.sources.inputs import read_games, read_metadata_lines, read_reviews, read_users
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,16 @@ def stage_metadata_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return refresh_table(staging.stage_metadata(read_metadata_lines(spark, input_dir)), S.STG_METADATA)
 
 
+def stage_metadata_text_job(spark: SparkSession, path: str) -> DataFrame:
+    """Stage metadata from JSON Lines text files, first record per game in file order.
+
+    The line order is recovered from each line's file, split offset and position,
+    so no task numbers the whole file.
+    """
+    staged = staging.stage_metadata(read_text_lines(spark, path), order="line_order")
+    return refresh_table(staged, S.STG_METADATA)
+
+
 def stage_csv_inputs_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stage games, reviews and users; any unfit strict value fails the job."""
     stage_games_job(spark, input_dir)
