@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -38,6 +39,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later passes.
+
+    With a checkpoint folder configured the rows are written there and the
+    returned frame reads them back, so its lineage is cut and a lost executor
+    costs nothing; otherwise the rows are cached in memory and on disk, and lost
+    blocks are recomputed from the lineage.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path for one run's scratch output, on shared storage.
 
