@@ -79,15 +79,22 @@ def round_half_even_int(c: Column | str) -> Column:
     return F.bround(col_of(c), 0).cast("int")
 
 
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
 def strict_int(c: Column | str, name: str) -> Column:
-    """Cast to a 32-bit integer, failing the job on NULL or out-of-range values.
+    """Cast to a 32-bit integer, failing the job on a NULL or out-of-range value.
 
-    The job runs under ANSI mode, so an overflowing cast raises; a NULL is
-    turned into an explicit error because a cast would let it through.
+    Both checks are explicit, so the job fails whatever the session's ANSI
+    setting; a fractional value is truncated toward zero before the check.
     """
     c = col_of(c)
-    return F.when(c.isNull(), F.raise_error(F.lit(f"NULL value in integer column {name}"))) \
-        .otherwise(c.cast("int"))
+    whole = c.cast("bigint")
+    return (F.when(c.isNull(), F.raise_error(F.lit(f"NULL value in integer column {name}")))
+            .when((whole < INT_MIN) | (whole > INT_MAX),
+                  F.raise_error(F.concat(F.lit(f"value out of 32-bit range in column {name}: "),
+                                         c.cast("string"))))
+            .otherwise(whole.cast("int")))
 
 
 def strict_long(c: Column | str, name: str) -> Column:
@@ -97,6 +104,15 @@ def strict_long(c: Column | str, name: str) -> Column:
         .otherwise(c.cast("bigint"))
 
 
+def checked_int(c: Column | str, name: str) -> Column:
+    """Cast to a 32-bit integer, failing on an out-of-range value; NULL stays NULL."""
+    c = col_of(c)
+    return (F.when((c < INT_MIN) | (c > INT_MAX),
+                   F.raise_error(F.concat(F.lit(f"value out of 32-bit range in column {name}: "),
+                                          c.cast("string"))))
+            .otherwise(c.cast("int")))
+
+
 def price_band(price: Column | str, bands: Iterable[tuple[str, float, float]] = PRICE_BANDS) -> Column:
     """Label of the first band whose inclusive bounds hold the price; NULL if none.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.columns import round_half_even_int
+from reviewlake.functions.columns import checked_int, round_half_even_int
 
 
 def core_games(stg_games: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def core_games(stg_games: DataFrame) -> DataFrame:
                .when(release.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & parsed.isNotNull(), parsed)
                .otherwise(F.raise_error(F.concat(F.lit("bad release date: "), release)).cast("date")))
     return stg_games.select(
-        F.col("app_id").cast("int").alias("app_id"),
+        checked_int("app_id", "app_id").alias("app_id"),
         F.col("title"),
         checked.alias("date_release"),
         F.col("rating"),
-        F.col("positive_ratio").cast("int").alias("positive_ratio"),
-        F.col("user_reviews").cast("int").alias("user_reviews"),
+        checked_int("positive_ratio", "positive_ratio").alias("positive_ratio"),
+        checked_int("user_reviews", "user_reviews").alias("user_reviews"),
         F.col("price_final").cast("decimal(38,15)").alias("price_final"),
     )
 

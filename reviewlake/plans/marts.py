@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions.columns import is_positive, nan_to_null, price_band, round_half_even_int
+from reviewlake.functions.columns import checked_int, is_positive, nan_to_null, price_band, round_half_even_int
 from reviewlake.operators.ranking import spearman_shortcut
 
 
@@ -42,7 +42,7 @@ def hours_by_rating(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
     form their own group.  Reviews of games missing from ``stg_games`` play no part.
     """
     per_game = mean_hours_per_game(reviews)
-    games = stg_games.select("app_id", F.col("positive_ratio").cast("int").alias("positive_ratio"))
+    games = stg_games.select("app_id", checked_int("positive_ratio", "positive_ratio").alias("positive_ratio"))
     joined = games.join(per_game, "app_id", "left")
     return joined.groupBy("positive_ratio").agg(
         F.avg(F.coalesce(F.col("avg_hours"), F.lit(0.0))).alias("avg_hours"))

@@ -256,3 +256,13 @@ def _review_date_ok(v):
         return True
     except ValueError:
         return False
+
+
+def test_strict_casts_fail_without_ansi_mode(spark, scratch):
+    folder = write_inputs(spark, scratch, users=[(1, 2, 3), (2 ** 33, 1, 1)])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            jobs.stage_users_job(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
