@@ -11,6 +11,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """Text of ``sql/<name>.sql``."""
     return (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -193,7 +193,7 @@ FULL_REFRESH_TABLES = [
 
 
 def build_marts(spark: SparkSession) -> None:
-    """The three marts from the warehouse tables, as the live job reads them.
+    """The three marts from the warehouse tables.
 
     Playtime by rating reads staged games and fractional staged hours; the price
     and tag marts read core tables, whose hours are already rounded.

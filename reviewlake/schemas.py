@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Text values that the CSV loaders read as missing: the default NA tokens of the
-# pandas CSV parser, which the original loaders relied on.
+# Text values that the CSV loaders read as missing (the common spreadsheet and
+# dataframe spellings of a missing value).
 NULL_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",

@@ -2,8 +2,8 @@
 
 CSV files are read as text columns named by the header, so columns bind by name
 whatever their order in the file, then null tokens become NULL and each column is
-cast to its declared type.  Decoding defaults to Latin-1, like the original
-loaders, so UTF-8 text arrives as one character per byte.
+cast to its declared type.  Decoding defaults to Latin-1, the encoding the
+delivered files are declared in, so UTF-8 text arrives as one character per byte.
 """
 
 from __future__ import annotations

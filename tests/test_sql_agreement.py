@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewlake.plans import analytics, jobs, quality, reference_sql
+from reviewlake.plans import analytics, jobs, quality, sql_statement
 
 from conftest import data_dir
 from helpers import assert_same_rows, duckdb_rows
@@ -69,7 +69,7 @@ STRICT_CASES = [(jobs.stage_games_strict_job, "strictly_typed_catalogue")]
 def test_job_matches_sql(spark, folder, job, sql_name):
     input_dir = str(data_dir() / folder)
     actual = [tuple(r) for r in job(spark, input_dir).collect()]
-    expected = duckdb_rows(input_dir, reference_sql(sql_name))
+    expected = duckdb_rows(input_dir, sql_statement(sql_name))
     assert_same_rows(actual, expected)
 
 
@@ -77,4 +77,4 @@ def test_job_matches_sql(spark, folder, job, sql_name):
 def test_strict_job_matches_sql(spark, job, sql_name):
     input_dir = str(data_dir() / "sf0.01")
     actual = [tuple(r) for r in job(spark, input_dir).collect()]
-    assert_same_rows(actual, duckdb_rows(input_dir, reference_sql(sql_name)))
+    assert_same_rows(actual, duckdb_rows(input_dir, sql_statement(sql_name)))
