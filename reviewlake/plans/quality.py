@@ -62,6 +62,34 @@ def orphan_reviews(reviews: DataFrame, games: DataFrame) -> DataFrame:
     return per_game.join(games.select("app_id").distinct(), "app_id", "left_anti")
 
 
+def game_review_reconciliation(games: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per distinct catalogue statement ``(app_id, user_reviews, positive_ratio)``:
+    the stated review count and positive share against the delivered reviews.
+
+    ``observed_reviews`` counts distinct review ids of the game (0 if none) and
+    ``observed_positive_ratio`` is the percentage of 'true' among its reviews
+    with a known flag, rounded half up to a whole number (NULL if none).
+    ``review_gap`` = observed - stated reviews; ``ratio_gap`` likewise.
+    """
+    flag = parse_flag("is_recommended")
+    per_game = (reviews.select("review_id", "app_id", flag.alias("flag"))
+                .dropDuplicates(["review_id"])
+                .groupBy("app_id")
+                .agg(F.count(F.lit(1)).alias("observed_reviews"),
+                     F.count_if(F.col("flag")).alias("_positive"),
+                     F.count("flag").alias("_known")))
+    stated = games.select("app_id", F.col("user_reviews").alias("stated_reviews"),
+                          F.col("positive_ratio").alias("stated_positive_ratio")).distinct()
+    joined = stated.join(per_game, "app_id", "left")
+    observed = F.coalesce(F.col("observed_reviews"), F.lit(0)).cast("bigint")
+    ratio = F.round(F.try_divide(F.col("_positive") * 100.0, F.col("_known")), 0).cast("bigint")
+    return joined.select(
+        "app_id", "stated_reviews", observed.alias("observed_reviews"),
+        (observed - F.col("stated_reviews")).alias("review_gap"),
+        "stated_positive_ratio", ratio.alias("observed_positive_ratio"),
+        (ratio - F.col("stated_positive_ratio")).alias("ratio_gap"))
+
+
 def games_without_reviews(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """Catalogue ids that no review refers to (no title filter)."""
     return (games.select("app_id").distinct()
@@ -197,6 +225,10 @@ def orphan_reviews_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return orphan_reviews(read_reviews(spark, input_dir), read_games(spark, input_dir))
 
 
+def game_review_reconciliation_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    return game_review_reconciliation(read_games(spark, input_dir), read_reviews(spark, input_dir))
+
+
 def games_without_reviews_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return games_without_reviews(read_games(spark, input_dir), read_reviews(spark, input_dir))
 

@@ -59,6 +59,7 @@ CASES = [
     (jobs.full_refresh_clean_job, "warehouse_table_sizes_clean"),
     (jobs.promote_to_core_job, "core_table_sizes"),
     (jobs.stage_csv_inputs_job, "staged_input_sizes"),
+    (quality.game_review_reconciliation_job, "stated_vs_delivered_game_reviews"),
 ]
 
 STRICT_CASES = [(jobs.stage_games_strict_job, "strictly_typed_catalogue")]
