@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.functions.columns import keeps_title, nan_to_null, parse_flag, parse_review_date
+from reviewlake.operators.joins import skew_safe_join
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -65,8 +66,7 @@ def kept_game_ids(games: DataFrame) -> DataFrame:
 def reviews_of_kept_games(reviews: DataFrame, games: DataFrame) -> DataFrame:
     """Reviews whose game has a row passing the title filter; others are dropped.
 
-    A left semi join against the distinct kept ids: the id set is one row per
-    game, so Spark broadcasts it when it is small and otherwise shuffles both
-    sides, splitting a hot game's partition with adaptive skew-join handling.
+    A left semi join against the distinct kept ids (one row per game); games
+    holding a large share of the reviews are split over several tasks.
     """
-    return reviews.join(kept_game_ids(games), "app_id", "left_semi")
+    return skew_safe_join(reviews, kept_game_ids(games), "app_id", "left_semi")

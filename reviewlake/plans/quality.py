@@ -17,6 +17,7 @@ from reviewlake import schemas as S
 from reviewlake.functions import metadata as md
 from reviewlake.functions.columns import is_valid_iso_date, parse_flag, parse_review_date
 from reviewlake.operators import cleaning
+from reviewlake.operators.joins import skew_safe_join
 from reviewlake.plans import staging
 from reviewlake.sinks.tables import refresh_table
 from reviewlake.sources.inputs import read_games, read_metadata_lines, read_reviews, read_users
@@ -190,10 +191,11 @@ def classify_reviews(reviews: DataFrame, games: DataFrame) -> DataFrame:
     """Raw reviews with ``reason``: the first failed check, or NULL for a clean row.
 
     Checks in order: ``bad_date``, ``bad_flag``, ``bad_hours`` (NULL or NaN) and
-    ``unknown_game`` (no catalogue row).  The catalogue side is one row per id.
+    ``unknown_game`` (no catalogue row).  The catalogue side is one row per id,
+    and games holding a large share of the reviews are split over several tasks.
     """
     known = games.select("app_id").distinct().withColumn("_known", F.lit(True))
-    joined = reviews.join(known, "app_id", "left")
+    joined = skew_safe_join(reviews, known, "app_id", "left")
     reason = (F.when(parse_review_date("date").isNull(), F.lit("bad_date"))
               .when(parse_flag("is_recommended").isNull(), F.lit("bad_flag"))
               .when(F.col("hours").isNull() | F.isnan("hours"), F.lit("bad_hours"))

@@ -266,3 +266,20 @@ def test_strict_casts_fail_without_ansi_mode(spark, scratch):
             jobs.stage_users_job(spark, folder).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_skew_safe_join_matches_plain_join(spark):
+    from reviewlake.operators.joins import hot_keys, skew_safe_join
+
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("v"), F.when(F.col("id") % 5 == 0, None).otherwise(F.lit("x")).alias("s"))
+    small = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
+    hot, target = hot_keys(big, ["k"])
+    assert [row[0] for row in hot] == [7] and target == 375
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
+        spread = sorted(map(tuple, skew_safe_join(big, small, "k", how).collect()), key=repr)
+        assert spread == plain, how
+        tiny = sorted(map(tuple, skew_safe_join(big, small, "k", how, target_rows=10).collect()), key=repr)
+        assert tiny == plain, how
