@@ -45,11 +45,12 @@ def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner", *,
-                   target_rows: int | None = None) -> DataFrame:
+                   target_rows: int | None = None, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Join ``big`` to ``small`` (at most one row per key) with hot keys split into pieces.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the result
-    equals ``big.join(small, key, how)``.
+    equals ``big.join(small, key, how)``.  Rows of a hot key are assigned to
+    pieces by a hash of ``spread_by`` (default: every column of ``big``).
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -65,7 +66,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], h
     # Bounded by the shuffle partition count (see hot_keys), so broadcasting is safe.
     hot = F.broadcast(spark.createDataFrame(hot_rows, hot_schema))
 
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or big.columns)])
     big_pieces = (big.join(hot, keys, "left")
                   .withColumn(_PIECE, F.when(F.col(_PIECES).isNull(), F.lit(0))
                               .otherwise(F.pmod(row_hash, F.col(_PIECES)).cast("int")))

@@ -40,12 +40,16 @@ def hours_by_rating(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
     Every staged game row weighs the same (a repeated row counts again) and a game
     without reviews, or without usable hours, counts as 0 hours.  NULL scores
     form their own group.  Reviews of games missing from ``stg_games`` play no part.
+    Staged rows are first counted per (game, score), so repeated listings are
+    weighted by their count instead of being joined row by row.
     """
     per_game = mean_hours_per_game(reviews)
-    games = stg_games.select("app_id", checked_int("positive_ratio", "positive_ratio").alias("positive_ratio"))
-    joined = games.join(per_game, "app_id", "left")
+    listings = (stg_games.select("app_id", checked_int("positive_ratio", "positive_ratio").alias("positive_ratio"))
+                .groupBy("app_id", "positive_ratio").agg(F.count(F.lit(1)).alias("_rows")))
+    joined = listings.join(per_game, "app_id", "left")
+    hours = F.coalesce(F.col("avg_hours"), F.lit(0.0))
     return joined.groupBy("positive_ratio").agg(
-        F.avg(F.coalesce(F.col("avg_hours"), F.lit(0.0))).alias("avg_hours"))
+        (F.sum(hours * F.col("_rows")) / F.sum("_rows")).alias("avg_hours"))
 
 
 def hours_by_rating_weighted(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from reviewlake.functions.columns import (nan_to_null, null_if_token, parse_flag
                                           parse_review_date, strict_int, strict_long)
 from reviewlake.operators.cleaning import clean_reviews, drop_duplicate_rows, exclude_titles, reviews_of_kept_games
 from reviewlake.operators.dedup import first_per_key
+from reviewlake.operators.joins import skew_safe_join
+from reviewlake.session import materialize
 
 _GAME_TEXT = ("title", "date_release", "rating")
 _GAME_PRICES = ("price_final", "price_original", "discount")
@@ -145,10 +147,11 @@ def metadata_with_quarantine(lines: DataFrame, order: str = "line_no") -> tuple[
     already came earlier).  ``staged`` equals :func:`stage_metadata` over the
     usable lines.
     """
-    parsed = md.with_parsed_records(lines.select(order, "line"), "line")
+    # Parsed once; both outputs and the hot-key count read the stored result.
+    parsed = materialize(md.with_parsed_records(lines.select(order, "line"), "line"))
     usable = parsed.filter(F.col("status") == md.OK)
     firsts = usable.groupBy("app_id").agg(F.min(order).alias("_first"))
-    flagged = (parsed.join(firsts, "app_id", "left")
+    flagged = (skew_safe_join(parsed, firsts, "app_id", "left", spread_by=[order])
                .withColumn("reason", F.when(F.col("status") != md.OK, F.col("status"))
                            .when(F.col(order) != F.col("_first"), F.lit("repeated_id"))))
     staged = flagged.filter(F.col("reason").isNull()).select("app_id", "tags")
