@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlake.session import materialize
+
 _PIECE = "_piece"
 _PIECES = "_pieces"
 
@@ -34,10 +36,12 @@ def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None
     where each row is ``(*key values, pieces)``.
     """
     spark = big.sparkSession
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # One pass over ``big``: the per-key counts (one row per key) are stored and
+    # both the total and the hot keys are read from them.
+    counts = materialize(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
     if target_rows is None:
         partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        total = big.count()
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
         target_rows = max(1, math.ceil(total / partitions))
     hot = (counts.filter(F.col("_rows") > target_rows)
            .select(*keys, F.ceil(F.col("_rows") / F.lit(target_rows)).cast("int").alias(_PIECES)))
