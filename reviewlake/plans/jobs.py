@@ -9,13 +9,15 @@ coefficient in order, as one Spark application.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas as S
 from reviewlake.plans import core, marts, staging
-from reviewlake.sinks.tables import load_typed, refresh_table, replace_view, table_row_counts
+from reviewlake.sinks.tables import ensure_database, load_typed, refresh_table, replace_view, table_row_counts
 from reviewlake.sources.files import read_text_lines
 from reviewlake.sources.inputs import read_games, read_metadata_lines, read_reviews, read_users
 
@@ -93,12 +95,34 @@ def core_metadata_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_typed(core.core_metadata(staged), S.CORE_METADATA, S.CORE_METADATA_DDL)
 
 
+def run_concurrently(tasks: list[Callable[[], object]]) -> list:
+    """Run independent steps as concurrent Spark jobs; any failure fails the whole step.
+
+    Each step submits its own jobs from its own thread, so small steps share the
+    cluster instead of queueing behind each other.  All steps are waited for
+    before an error is raised, so no write is left running.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
+def _ensure_layers(spark: SparkSession) -> None:
+    for db in (S.STAGING_DB, S.CORE_DB, S.MART_DB, S.WORK_DB):
+        ensure_database(spark, db)
+
+
 def promote_staging_tables(spark: SparkSession) -> list[str]:
     """Promote the four ``stg`` tables to ``core``; return the core table names."""
-    load_typed(core.core_games(spark.table(S.STG_GAMES)), S.CORE_GAMES, S.CORE_GAMES_DDL)
-    load_typed(core.core_reviews(spark.table(S.STG_REVIEWS)), S.CORE_REVIEWS, S.CORE_REVIEWS_DDL)
-    load_typed(core.core_users(spark.table(S.STG_USERS)), S.CORE_USERS, S.CORE_USERS_DDL)
-    load_typed(core.core_metadata(spark.table(S.STG_METADATA)), S.CORE_METADATA, S.CORE_METADATA_DDL)
+    _ensure_layers(spark)
+    run_concurrently([
+        lambda: load_typed(core.core_games(spark.table(S.STG_GAMES)), S.CORE_GAMES, S.CORE_GAMES_DDL),
+        lambda: load_typed(core.core_reviews(spark.table(S.STG_REVIEWS)), S.CORE_REVIEWS, S.CORE_REVIEWS_DDL),
+        lambda: load_typed(core.core_users(spark.table(S.STG_USERS)), S.CORE_USERS, S.CORE_USERS_DDL),
+        lambda: load_typed(core.core_metadata(spark.table(S.STG_METADATA)), S.CORE_METADATA,
+                           S.CORE_METADATA_DDL),
+    ])
     return [S.CORE_GAMES, S.CORE_REVIEWS, S.CORE_USERS, S.CORE_METADATA]
 
 
@@ -175,14 +199,16 @@ def _stage_all(spark: SparkSession, input_dir: str, *, clean: bool) -> None:
     games = read_games(spark, input_dir)
     reviews = read_reviews(spark, input_dir)
     users = read_users(spark, input_dir)
-    refresh_table(staging.stage_games(games), S.STG_GAMES)
-    if clean:
-        refresh_table(staging.stage_reviews_clean(reviews, games), S.STG_REVIEWS)
-        refresh_table(staging.stage_users_clean(users), S.STG_USERS)
-    else:
-        refresh_table(staging.stage_reviews(reviews), S.STG_REVIEWS)
-        refresh_table(staging.stage_users(users), S.STG_USERS)
-    refresh_table(staging.stage_metadata(read_metadata_lines(spark, input_dir)), S.STG_METADATA)
+    lines = read_metadata_lines(spark, input_dir)
+    _ensure_layers(spark)
+    run_concurrently([
+        lambda: refresh_table(staging.stage_games(games), S.STG_GAMES),
+        lambda: refresh_table(staging.stage_reviews_clean(reviews, games) if clean
+                              else staging.stage_reviews(reviews), S.STG_REVIEWS),
+        lambda: refresh_table(staging.stage_users_clean(users) if clean
+                              else staging.stage_users(users), S.STG_USERS),
+        lambda: refresh_table(staging.stage_metadata(lines), S.STG_METADATA),
+    ])
 
 
 FULL_REFRESH_TABLES = [
@@ -198,12 +224,15 @@ def build_marts(spark: SparkSession) -> None:
     Playtime by rating reads staged games and fractional staged hours; the price
     and tag marts read core tables, whose hours are already rounded.
     """
-    load_typed(marts.hours_by_rating(spark.table(S.STG_GAMES), spark.table(S.STG_REVIEWS)),
-               S.MART_HOURS_BY_RATING, S.MART_HOURS_BY_RATING_DDL)
-    load_typed(marts.price_review_summary(spark.table(S.CORE_GAMES), spark.table(S.CORE_REVIEWS)),
-               S.MART_PRICE_REVIEWS, S.MART_PRICE_REVIEWS_DDL)
-    load_typed(marts.tag_summary(spark.table(S.CORE_METADATA), spark.table(S.CORE_REVIEWS)),
-               S.MART_TAGS, S.MART_TAGS_DDL)
+    _ensure_layers(spark)
+    run_concurrently([
+        lambda: load_typed(marts.hours_by_rating(spark.table(S.STG_GAMES), spark.table(S.STG_REVIEWS)),
+                           S.MART_HOURS_BY_RATING, S.MART_HOURS_BY_RATING_DDL),
+        lambda: load_typed(marts.price_review_summary(spark.table(S.CORE_GAMES), spark.table(S.CORE_REVIEWS)),
+                           S.MART_PRICE_REVIEWS, S.MART_PRICE_REVIEWS_DDL),
+        lambda: load_typed(marts.tag_summary(spark.table(S.CORE_METADATA), spark.table(S.CORE_REVIEWS)),
+                           S.MART_TAGS, S.MART_TAGS_DDL),
+    ])
 
 
 def run_full_refresh(spark: SparkSession, input_dir: str, *, clean: bool = False) -> tuple[DataFrame, dict]:

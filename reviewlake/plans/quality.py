@@ -19,12 +19,13 @@ from reviewlake.functions.columns import is_valid_iso_date, parse_flag, parse_re
 from reviewlake.operators import cleaning
 from reviewlake.operators.joins import skew_safe_join
 from reviewlake.plans import staging
-from reviewlake.sinks.tables import refresh_table
+from reviewlake.sinks.tables import refresh_split, refresh_table
 from reviewlake.sources.inputs import read_games, read_metadata_lines, read_reviews, read_users
 
 QUARANTINE_REVIEWS = "stg.recommendations_quarantine"
 PASSED_REVIEWS = "stg.recommendations_passed"
 QUARANTINE_METADATA = "stg.metadata_quarantine"
+CHECKED_REVIEWS = "stg.recommendations_checked"
 
 
 # ---------------------------------------------------------------- cleaning steps
@@ -205,13 +206,19 @@ def classify_reviews(reviews: DataFrame, games: DataFrame) -> DataFrame:
 
 def quarantine_bad_reviews_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write passing reviews and quarantined reviews (raw values and reason) to two
-    tables; every input row lands in exactly one.  Returns the quarantined ids."""
+    tables; every input row lands in exactly one.  Returns the quarantined ids.
+
+    The reviews are classified and written once, split by outcome; the two
+    tables are declared over the two halves.
+    """
     classified = classify_reviews(read_reviews(spark, input_dir), read_games(spark, input_dir))
     columns = S.RAW_REVIEWS_SCHEMA.fieldNames()
-    refresh_table(classified.filter(F.col("reason").isNull()).select(*columns), PASSED_REVIEWS)
-    stored = refresh_table(classified.filter(F.col("reason").isNotNull()).select(*columns, "reason"),
-                           QUARANTINE_REVIEWS)
-    return stored.select("review_id", "app_id", "reason")
+    outcome = F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
+    stored = refresh_split(classified.select(*columns, "reason"), outcome, {
+        "passed": (PASSED_REVIEWS, columns),
+        "quarantined": (QUARANTINE_REVIEWS, [*columns, "reason"]),
+    }, base=CHECKED_REVIEWS)
+    return stored["quarantined"].select("review_id", "app_id", "reason")
 
 
 def stage_metadata_quarantine_job(spark: SparkSession, input_dir: str) -> DataFrame:

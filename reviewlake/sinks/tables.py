@@ -9,7 +9,7 @@ partial rows, and rerunning a job always rebuilds the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,30 @@ def load_typed(df: DataFrame, name: str, ddl: str) -> DataFrame:
     return spark.table(name)
 
 
+def refresh_split(df: DataFrame, by: Column, tables: dict[str, tuple[str, list[str]]],
+                  base: str) -> dict[str, DataFrame]:
+    """Write ``df`` once, split by the value of ``by``, as several tables.
+
+    ``tables`` maps each value of ``by`` to ``(table name, columns)``.  Rows are
+    written in one job, partitioned by that value under table ``base``'s location;
+    each table is then declared over its partition folder.  A value with no rows
+    gives an empty table.  Returns the stored tables by value.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, base)
+    (df.withColumn("_part", by).write.mode("overwrite").format("parquet")
+     .partitionBy("_part").save(location))
+    out = {}
+    for value, (name, columns) in tables.items():
+        fields = {f.name: f for f in df.schema.fields}
+        ddl = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in columns)
+        table_location(spark, name)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}/_part={value}'")
+        out[value] = spark.table(name)
+    return out
+
+
 def append_table(df: DataFrame, name: str) -> DataFrame:
     """Append rows, creating the table with ``df``'s schema when it is missing."""
     spark = df.sparkSession

@@ -283,3 +283,19 @@ def test_skew_safe_join_matches_plain_join(spark):
         assert spread == plain, how
         tiny = sorted(map(tuple, skew_safe_join(big, small, "k", how, target_rows=10).collect()), key=repr)
         assert tiny == plain, how
+
+
+def test_quarantine_puts_every_row_in_one_table(spark, scratch):
+    from reviewlake.plans import quality
+
+    rows = [(1, 0, 0, "2022-01-01", "true", 1.0, 1, 1), (1, 0, 0, "bad", "true", 1.0, 1, 2),
+            (1, 0, 0, "2022-01-01", "maybe", 1.0, 1, 3), (1, 0, 0, "2022-01-01", "false", None, 1, 4),
+            (2, 0, 0, "2022-01-01", "false", 2.0, 1, 5), (1, 0, 0, "2022-01-01", "true", 1.0, 1, 1)]
+    folder = write_inputs(spark, scratch, games=[game(1, "A", 1.0, 50)], reviews=rows)
+    got = sorted(tuple(r) for r in quality.quarantine_bad_reviews_job(spark, folder).collect())
+    assert got == [(2, 1, "bad_date"), (3, 1, "bad_flag"), (4, 1, "bad_hours"), (5, 2, "unknown_game")]
+    passed = spark.table(quality.PASSED_REVIEWS)
+    assert "reason" not in passed.columns
+    assert sorted(r.review_id for r in passed.collect()) == [1, 1]
+    quarantined = spark.table(quality.QUARANTINE_REVIEWS)
+    assert quarantined.count() + passed.count() == len(rows)
