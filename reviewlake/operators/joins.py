@@ -28,17 +28,20 @@ _PIECE = "_piece"
 _PIECES = "_pieces"
 
 
-def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None) -> tuple[list, int]:
+def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None,
+             key_counts: DataFrame | None = None) -> tuple[list, int]:
     """Keys of ``big`` with more than ``target_rows`` rows, with their piece counts.
 
     ``target_rows`` defaults to total rows / ``spark.sql.shuffle.partitions``,
-    which bounds the list by the partition count.  Returns ``(rows, target)``
-    where each row is ``(*key values, pieces)``.
+    which bounds the list by the partition count.  ``key_counts`` (the keys and
+    ``_rows``, their row counts in ``big``) may be passed when already known.
+    Returns ``(rows, target)`` where each row is ``(*key values, pieces)``.
     """
     spark = big.sparkSession
     # One pass over ``big``: the per-key counts (one row per key) are stored and
     # both the total and the hot keys are read from them.
-    counts = materialize(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
+    counts = key_counts if key_counts is not None else materialize(
+        big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
     if target_rows is None:
         partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         total = counts.agg(F.sum("_rows")).first()[0] or 0
@@ -49,17 +52,19 @@ def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner", *,
-                   target_rows: int | None = None, spread_by: Sequence[str] | None = None) -> DataFrame:
+                   target_rows: int | None = None, spread_by: Sequence[str] | None = None,
+                   key_counts: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small`` (at most one row per key) with hot keys split into pieces.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the result
     equals ``big.join(small, key, how)``.  Rows of a hot key are assigned to
     pieces by a hash of ``spread_by`` (default: every column of ``big``).
+    ``key_counts`` is passed on to :func:`hot_keys`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     keys = [key] if isinstance(key, str) else list(key)
-    hot_rows, _ = hot_keys(big, keys, target_rows)
+    hot_rows, _ = hot_keys(big, keys, target_rows, key_counts)
     if not hot_rows:
         return big.join(small, keys, how)
 
