@@ -219,7 +219,7 @@ FULL_REFRESH_TABLES = [
 
 
 def build_marts(spark: SparkSession) -> None:
-    """The three marts from the warehouse tables.
+    """The three marts from the warehouse tables, built concurrently.
 
     Playtime by rating reads staged games and fractional staged hours; the price
     and tag marts read core tables, whose hours are already rounded.
