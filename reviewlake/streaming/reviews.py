@@ -110,12 +110,16 @@ def stream_daily_reviews(spark: SparkSession, source_dir: str, checkpoint: str,
     """Reviews per review day, with rows dated more than ``lateness`` behind the
     newest date seen dropped; a day is written once the watermark passes it."""
     reviews = review_stream(spark, source_dir, max_files_per_batch=max_files_per_batch)
-    dated = (reviews.select(parse_review_date("date").cast("timestamp").alias("event_time"))
+    # Event time is the review day as an instant at its UTC midnight, so day
+    # windows and the day written out do not depend on the session time zone.
+    day_number = F.unix_date(F.to_date(parse_review_date("date")))
+    dated = (reviews.select(F.timestamp_seconds(day_number * 86400).alias("event_time"))
              .filter(F.col("event_time").isNotNull())
              .withWatermark("event_time", lateness))
+    window_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     daily = (dated.groupBy(F.window("event_time", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("reviews"))
-             .select(F.to_date(F.col("w.start")).alias("day"), "reviews"))
+             .select(window_day.alias("day"), "reviews"))
     ensure_table(spark, table, DAILY_SCHEMA)
     writer = (daily.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))

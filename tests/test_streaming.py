@@ -94,3 +94,20 @@ def test_stream_daily_counts_drop_late_rows(spark, scratch):
     got = {str(r.day): r.reviews for r in spark.table(table).collect()}
     # 2020-01-02 arrives after the watermark passed it and is dropped; 2020-06-01 is still open.
     assert got == {"2020-01-01": 2, "2020-03-01": 1, "2020-03-02": 1}
+
+
+def test_stream_daily_counts_ignore_session_time_zone(spark, scratch):
+    rows = [(1, 0, 0, "2020-01-01 23:30:00", "true", 1.0, 1, 1), (1, 0, 0, "2020-01-02", "true", 1.0, 1, 2),
+            (1, 0, 0, "2020-02-01", "true", 1.0, 1, 3)]
+    df = spark.createDataFrame(rows, REVIEWS_DDL)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        src, ckpt = str(scratch / f"tz-{uuid.uuid4().hex[:6]}"), str(scratch / f"tzck-{uuid.uuid4().hex[:6]}")
+        table = f"work.daily_tz_{uuid.uuid4().hex[:6]}"
+        for ids in ((1, 2), (3,)):
+            df.filter(F.col("review_id").isin(*ids)).coalesce(1).write.mode("append").parquet(src)
+            stream_rv.stream_daily_reviews(spark, src, ckpt, table, lateness="1 day").awaitTermination()
+        got = {str(r.day): r.reviews for r in spark.table(table).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {"2020-01-01": 1, "2020-01-02": 1}
