@@ -90,7 +90,7 @@ def price_review_summary_from_counts(stg_games: DataFrame, counts: DataFrame) ->
     """
     banded = stg_games.select("app_id", price_band("price_final").alias("price_category"))
     rows_per_band = banded.groupBy("app_id", "price_category").agg(F.count(F.lit(1)).alias("n_band"))
-    copies = banded.groupBy("app_id").agg(F.count(F.lit(1)).alias("k"))
+    copies = rows_per_band.groupBy("app_id").agg(F.sum("n_band").alias("k"))
     joined = rows_per_band.join(copies, "app_id").join(counts, "app_id")
     weight = F.col("n_band") * F.col("k")
     return (joined.groupBy("price_category")
