@@ -33,7 +33,10 @@ def build_session(master: str = "local[*]", app_name: str = "reviewlake",
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder configured for the session, if any."""
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        sc_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        sc_dir = None  # sessions without a local SparkContext only expose the setting
     if sc_dir:
         return sc_dir
     return spark.conf.get("spark.checkpoint.dir", None) or None
