@@ -166,6 +166,11 @@ def mart_preview_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return marts.mart_preview(hours_by_rating_rows(spark, input_dir))
 
 
+def hours_by_rating_label_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    return marts.hours_by_rating_label(staging.stage_games(read_games(spark, input_dir)),
+                                       read_reviews(spark, input_dir))
+
+
 def hours_by_rating_weighted_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return marts.hours_by_rating_weighted(staging.stage_games(read_games(spark, input_dir)),
                                           read_reviews(spark, input_dir))

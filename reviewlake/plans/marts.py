@@ -9,7 +9,7 @@ when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import checked_int, is_positive, nan_to_null, price_band, round_half_even_int
@@ -34,22 +34,37 @@ def review_counts(reviews: DataFrame) -> DataFrame:
         F.count_if(is_positive("is_recommended")).alias("positive_reviews"))
 
 
-def hours_by_rating(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Mean per-game playtime for each positive-review score.
+def playtime_by(stg_games: DataFrame, reviews: DataFrame, group: Column) -> DataFrame:
+    """Per value of ``group`` (a column of the staged games): staged rows ``_rows``
+    and ``avg_hours``, the mean of per-game playtime over those rows.
 
     Every staged game row weighs the same (a repeated row counts again) and a game
-    without reviews, or without usable hours, counts as 0 hours.  NULL scores
-    form their own group.  Reviews of games missing from ``stg_games`` play no part.
-    Staged rows are first counted per (game, score), so repeated listings are
+    without reviews, or without usable hours, counts as 0 hours.  NULL forms its
+    own group.  Reviews of games missing from ``stg_games`` play no part.
+    Staged rows are first counted per (game, group), so repeated listings are
     weighted by their count instead of being joined row by row.
     """
     per_game = mean_hours_per_game(reviews)
-    listings = (stg_games.select("app_id", checked_int("positive_ratio", "positive_ratio").alias("positive_ratio"))
-                .groupBy("app_id", "positive_ratio").agg(F.count(F.lit(1)).alias("_rows")))
+    listings = (stg_games.select("app_id", group.alias("_group"))
+                .groupBy("app_id", "_group").agg(F.count(F.lit(1)).alias("_n")))
     joined = listings.join(per_game, "app_id", "left")
     hours = F.coalesce(F.col("avg_hours"), F.lit(0.0))
-    return joined.groupBy("positive_ratio").agg(
-        (F.sum(hours * F.col("_rows")) / F.sum("_rows")).alias("avg_hours"))
+    return joined.groupBy("_group").agg(
+        F.sum("_n").alias("_rows"),
+        (F.sum(hours * F.col("_n")) / F.sum("_n")).alias("avg_hours"))
+
+
+def hours_by_rating(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean per-game playtime for each positive-review score (see :func:`playtime_by`)."""
+    score = checked_int("positive_ratio", "positive_ratio")
+    return playtime_by(stg_games, reviews, score).select(
+        F.col("_group").alias("positive_ratio"), "avg_hours")
+
+
+def hours_by_rating_label(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Staged games and mean per-game playtime for each store rating label."""
+    return playtime_by(stg_games, reviews, F.col("rating")).select(
+        F.col("_group").alias("rating"), F.col("_rows").alias("games"), "avg_hours")
 
 
 def hours_by_rating_weighted(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:

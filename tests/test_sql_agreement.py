@@ -60,6 +60,7 @@ CASES = [
     (jobs.promote_to_core_job, "core_table_sizes"),
     (jobs.stage_csv_inputs_job, "staged_input_sizes"),
     (quality.game_review_reconciliation_job, "stated_vs_delivered_game_reviews"),
+    (jobs.hours_by_rating_label_job, "mean_playtime_per_rating_label"),
 ]
 
 STRICT_CASES = [(jobs.stage_games_strict_job, "strictly_typed_catalogue")]
