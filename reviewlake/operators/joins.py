@@ -7,9 +7,10 @@ first counts rows per key; keys above a target piece size are split into
 the one-row-per-key side is copied to every piece.  The join then runs on
 ``(key, piece)``, so no task receives more than about ``target`` rows of one key.
 
-The hot-key list is bounded: with ``target = total rows / shuffle partitions``
+The hot-key list is bounded: with ``target >= total rows / shuffle partitions``
 at most ``shuffle partitions`` keys can exceed it, so the list is small enough
-to keep on the driver and to broadcast.  The result does not depend on which
+to keep on the driver and to broadcast.  The target never drops below
+``MIN_PIECE_ROWS``, so small inputs are not split for nothing.  The result does not depend on which
 keys are found hot; hot-key detection only decides how work is spread.
 """
 
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 
 from reviewlake.session import materialize
 
+MIN_PIECE_ROWS = 100_000
+
 _PIECE = "_piece"
 _PIECES = "_pieces"
 
@@ -32,8 +35,8 @@ def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None
              key_counts: DataFrame | None = None) -> tuple[list, int]:
     """Keys of ``big`` with more than ``target_rows`` rows, with their piece counts.
 
-    ``target_rows`` defaults to total rows / ``spark.sql.shuffle.partitions``,
-    which bounds the list by the partition count.  ``key_counts`` (the keys and
+    ``target_rows`` defaults to total rows / ``spark.sql.shuffle.partitions``
+    (at least ``MIN_PIECE_ROWS``), which bounds the list by the partition count.  ``key_counts`` (the keys and
     ``_rows``, their row counts in ``big``) may be passed when already known.
     Returns ``(rows, target)`` where each row is ``(*key values, pieces)``.
     """
@@ -45,7 +48,7 @@ def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None
     if target_rows is None:
         partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         total = counts.agg(F.sum("_rows")).first()[0] or 0
-        target_rows = max(1, math.ceil(total / partitions))
+        target_rows = max(MIN_PIECE_ROWS, math.ceil(total / partitions))
     hot = (counts.filter(F.col("_rows") > target_rows)
            .select(*keys, F.ceil(F.col("_rows") / F.lit(target_rows)).cast("int").alias(_PIECES)))
     return [tuple(r) for r in hot.collect()], target_rows

@@ -275,8 +275,9 @@ def test_skew_safe_join_matches_plain_join(spark):
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k"),
         F.col("id").alias("v"), F.when(F.col("id") % 5 == 0, None).otherwise(F.lit("x")).alias("s"))
     small = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
-    hot, target = hot_keys(big, ["k"])
+    hot, target = hot_keys(big, ["k"], target_rows=375)
     assert [row[0] for row in hot] == [7] and target == 375
+    assert hot_keys(big, ["k"])[0] == []
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
         spread = sorted(map(tuple, skew_safe_join(big, small, "k", how).collect()), key=repr)
