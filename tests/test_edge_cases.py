@@ -14,6 +14,7 @@ from reviewlake.operators.ranking import average_rank, spearman_shortcut, spearm
 from reviewlake.plans import core, jobs, marts, staging
 from reviewlake.sinks.tables import load_typed
 
+from helpers import assert_same_rows
 from inputs import game, write_inputs
 
 
@@ -300,3 +301,23 @@ def test_quarantine_puts_every_row_in_one_table(spark, scratch):
     assert sorted(r.review_id for r in passed.collect()) == [1, 1]
     quarantined = spark.table(quality.QUARANTINE_REVIEWS)
     assert quarantined.count() + passed.count() == len(rows)
+
+
+def test_jobs_give_the_same_rows_when_hot_keys_are_split(spark, monkeypatch):
+    from reviewlake.operators import joins
+    from reviewlake.operators.cleaning import kept_game_ids, reviews_of_kept_games
+    from reviewlake.plans.quality import classify_reviews
+    from reviewlake.sources.inputs import read_games, read_reviews
+
+    d = data_dir_for("sf0.01")
+    games, reviews = read_games(spark, d), read_reviews(spark, d)
+    plain_semi = reviews.join(kept_game_ids(games), "app_id", "left_semi").collect()
+    plain_classified = classify_reviews(reviews, games).collect()
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert joins.hot_keys(reviews, ["app_id"])[0]
+        assert_same_rows(reviews_of_kept_games(reviews, games).collect(), plain_semi)
+        assert_same_rows(classify_reviews(reviews, games).collect(), plain_classified)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
