@@ -7,7 +7,7 @@ SELECT app_id,
        positive_ratio, user_reviews,
        CASE WHEN isnan(price_final) THEN NULL ELSE price_final END AS price_final,
        CASE WHEN isnan(price_original) THEN NULL ELSE price_original END AS price_original,
-       CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount,
+       discount,
        steam_deck
 FROM games
 WHERE NOT coalesce(regexp_matches(title, 'dlc|soundtrack', 'i'), false)

@@ -28,11 +28,14 @@ from reviewlake.operators.joins import skew_safe_join
 from reviewlake.session import materialize
 
 _GAME_TEXT = ("title", "date_release", "rating")
-_GAME_PRICES = ("price_final", "price_original", "discount")
+_GAME_PRICES = ("price_final", "price_original")
 
 
 def normalize_games(games: DataFrame) -> DataFrame:
-    """Null tokens in title, release date and rating become NULL; NaN prices NULL."""
+    """Null tokens in title, release date and rating become NULL; NaN prices NULL.
+
+    The discount is a percentage, not a price, and keeps its value.
+    """
     cols = []
     for name in schemas.STG_GAMES_SCHEMA.fieldNames():
         if name in _GAME_TEXT:
