@@ -12,13 +12,16 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     """Write rows as a folder of headerless CSV files.
 
     Fields are comma separated and double-quoted when needed, with quotes doubled
-    inside; NULL is an empty field and an empty string a quoted empty field;
+    inside; text keeps its leading and trailing spaces; NULL is an empty field
+    and an empty string a quoted empty field;
     timestamps are ``yyyy-MM-dd HH:mm:ss`` and booleans ``true`` or ``false``.
     Each partition writes its own file and the folder appears only when the job
     commits; the target folder must not exist yet.
     """
     (df.write.mode("errorifexists")
      .option("header", False)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("quote", '"')
      .option("escape", '"')
      .option("nullValue", "")
@@ -29,12 +32,19 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_headerless_csv` back into ``schema``."""
+    """Read a folder written by :func:`write_headerless_csv` back into ``schema``.
+
+    An unquoted empty field reads as NULL and a quoted empty field as an empty
+    string: the NULL marker is set to a character that text never holds, so the
+    quoted empty string is not taken for it.
+    """
     return (spark.read.schema(schema)
             .option("header", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", "")
+            .option("nullValue", "\u0000")
             .option("timestampNTZFormat", TIMESTAMP_TEXT)
             .option("timestampFormat", TIMESTAMP_TEXT)
             .option("mode", "FAILFAST")

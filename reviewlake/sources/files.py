@@ -37,6 +37,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *,
            .option("quote", '"')
            .option("escape", '"')
            .option("multiLine", multi_line)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
            .option("mode", "FAILFAST")
            .csv(path))
     cols = []

@@ -106,3 +106,11 @@ def test_export_job_reads_back_staged_rows(spark, scratch):
                                                     (2, 0, 0, None, None, None, 2, 2)])
     out = loading.export_reviews_csv(spark, folder, _path(scratch, "job-export"))
     assert sorted(tuple(r)[:2] + (r.hours,) for r in out.collect()) == [(1, 0, 1.5), (2, 0, None)]
+
+
+def test_csv_keeps_edge_spaces_in_text(spark, scratch):
+    df = spark.createDataFrame([(1, "  padded  ", None), (2, "", "x")], "id int, a string, b string")
+    target = _path(scratch, "spaces")
+    write_headerless_csv(df, target)
+    back = read_headerless_csv(spark, target, df.schema)
+    assert sorted(map(tuple, back.collect())) == [(1, "  padded  ", None), (2, "", "x")]
