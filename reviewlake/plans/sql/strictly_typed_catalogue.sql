@@ -1,5 +1,7 @@
--- Every listing with strict integers, null tokens as NULL and the release date as a timestamp.
-SELECT app_id,
+-- Every listing with strict integers, null tokens as NULL and the release date as a timestamp;
+-- a missing id, score or review count fails the statement.
+SELECT CASE WHEN app_id IS NULL OR positive_ratio IS NULL OR user_reviews IS NULL
+            THEN error('NULL value in an integer column') ELSE app_id END AS app_id,
        CASE WHEN title IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE title END AS title,
        CAST(CASE WHEN date_release IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE date_release END AS TIMESTAMP) AS date_release,
        win, mac, linux,
