@@ -1,4 +1,4 @@
-"""Joins of a large per-row table to a table with one row per key, safe under key skew.
+"""Joins of a large per-row table to a table with few rows per key, safe under key skew.
 
 Reviews are skewed by game: one game can hold a large share of all rows.  A
 plain hash join sends every row of that game to one task.  ``skew_safe_join``
@@ -57,10 +57,12 @@ def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner", *,
                    target_rows: int | None = None, spread_by: Sequence[str] | None = None,
                    key_counts: DataFrame | None = None) -> DataFrame:
-    """Join ``big`` to ``small`` (at most one row per key) with hot keys split into pieces.
+    """Join ``big`` to ``small`` (few rows per key) with hot keys split into pieces.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the result
-    equals ``big.join(small, key, how)``.  Rows of a hot key are assigned to
+    equals ``big.join(small, key, how)`` whatever ``small`` holds, but the rows
+    of ``small`` for a hot key are copied to each of its pieces, so ``small``
+    should hold one or a few rows per key.  Rows of a hot key are assigned to
     pieces by a hash of ``spread_by`` (default: every column of ``big``).
     ``key_counts`` is passed on to :func:`hot_keys`.
     """

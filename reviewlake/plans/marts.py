@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import checked_int, is_positive, nan_to_null, price_band, round_half_even_int
+from reviewlake.operators.joins import skew_safe_join
 from reviewlake.operators.ranking import spearman_shortcut
 
 
@@ -127,7 +128,8 @@ def tag_summary(core_metadata: DataFrame, reviews: DataFrame) -> DataFrame:
     NULL tags form their own group.
     """
     per_game = mean_hours_per_game(reviews, rounded=True)
-    joined = tag_rows(core_metadata).join(per_game, "app_id", "left")
+    # A game's list can be long; its element rows are split over tasks if so.
+    joined = skew_safe_join(tag_rows(core_metadata), per_game, "app_id", "left")
     return joined.groupBy("tag").agg(
         F.count(F.lit(1)).alias("game_count"),
         F.avg("avg_hours").alias("avg_hours"))
