@@ -3,15 +3,16 @@
 Reviews are skewed by game: one game can hold a large share of all rows.  A
 plain hash join sends every row of that game to one task.  ``skew_safe_join``
 first counts rows per key; keys above a target piece size are split into
-``ceil(rows / target)`` pieces by a hash of each row, and the matching row of
-the one-row-per-key side is copied to every piece.  The join then runs on
+``ceil(rows / target)`` pieces by a hash of each row, and the matching rows of
+the other side are copied to every piece.  The join then runs on
 ``(key, piece)``, so no task receives more than about ``target`` rows of one key.
 
 The hot-key list is bounded: with ``target >= total rows / shuffle partitions``
 at most ``shuffle partitions`` keys can exceed it, so the list is small enough
 to keep on the driver and to broadcast.  The target never drops below
-``MIN_PIECE_ROWS``, so small inputs are not split for nothing.  The result does not depend on which
-keys are found hot; hot-key detection only decides how work is spread.
+``MIN_PIECE_ROWS``, so small inputs are not split for nothing.  The result
+does not depend on which keys are found hot; hot-key detection only decides
+how work is spread.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ def hot_keys(big: DataFrame, keys: Sequence[str], target_rows: int | None = None
     """Keys of ``big`` with more than ``target_rows`` rows, with their piece counts.
 
     ``target_rows`` defaults to total rows / ``spark.sql.shuffle.partitions``
-    (at least ``MIN_PIECE_ROWS``), which bounds the list by the partition count.  ``key_counts`` (the keys and
-    ``_rows``, their row counts in ``big``) may be passed when already known.
+    (at least ``MIN_PIECE_ROWS``), which bounds the list by the partition count.
+    ``key_counts`` (the keys and ``_rows``, their row counts in ``big``) may be
+    passed when already known.
     Returns ``(rows, target)`` where each row is ``(*key values, pieces)``.
     """
     spark = big.sparkSession
