@@ -80,3 +80,17 @@ def test_rerun_gives_same_tables(spark, golden):
     second, _ = jobs.run_full_refresh(spark, golden)
     assert sorted(tuple(r) for r in second.collect()) == first_rows
     assert sorted(tuple(r) for r in spark.table(S.MART_HOURS_BY_RATING).collect()) == m1
+
+
+def test_rerun_after_failed_refresh(spark, scratch):
+    # A made-up malformed metadata line makes the first run fail part-way.
+    broken = write_inputs(spark, scratch, games=GOLDEN_GAMES, reviews=GOLDEN_REVIEWS,
+                          users=GOLDEN_USERS, lines=GOLDEN_LINES + [(11, "{broken")])
+    with pytest.raises(Exception):
+        jobs.run_full_refresh(spark, broken)
+    good = write_inputs(spark, scratch, games=GOLDEN_GAMES, reviews=GOLDEN_REVIEWS,
+                        users=GOLDEN_USERS, lines=GOLDEN_LINES)
+    counts, coefficient = jobs.run_full_refresh(spark, good)
+    rows = {r.table_name: r.row_count for r in counts.collect()}
+    assert rows[S.STG_METADATA] == 7 and rows[S.CORE_METADATA] == 4 and rows[S.MART_TAGS] == 3
+    assert coefficient["rho"] == pytest.approx(0.725)
