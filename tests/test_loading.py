@@ -114,3 +114,19 @@ def test_csv_keeps_edge_spaces_in_text(spark, scratch):
     write_headerless_csv(df, target)
     back = read_headerless_csv(spark, target, df.schema)
     assert sorted(map(tuple, back.collect())) == [(1, "  padded  ", None), (2, "", "x")]
+
+
+def test_view_reflects_new_rows_of_its_table(spark, scratch):
+    from reviewlake.plans import jobs
+    from reviewlake.sinks.tables import append_table
+
+    folder = write_inputs(spark, scratch, reviews=[(1, 0, 0, "2022-01-01", "true", 2.0, 1, 1)])
+    view = jobs.avg_hours_view_job(spark, folder)
+    assert [tuple(r) for r in view.collect()] == [(1, 2.0)]
+    extra = staging.stage_reviews(spark.createDataFrame(
+        [(1, 0, 0, "2022-01-02", "false", 4.0, 2, 2), (2, 0, 0, None, None, None, 3, 3)],
+        "app_id bigint, helpful bigint, funny bigint, date string, is_recommended string, "
+        "hours double, user_id bigint, review_id bigint"))
+    append_table(extra, S.STG_REVIEWS)
+    again = sorted(tuple(r) for r in spark.table(S.VIEW_AVG_HOURS).collect())
+    assert again == [(1, 3.0), (2, None)]
