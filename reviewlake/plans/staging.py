@@ -94,12 +94,17 @@ def stage_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def stage_reviews_clean(reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """Complete, distinct, parseable reviews of games that pass the title filter."""
-    cleaned = clean_reviews(reviews.select(*schemas.RAW_REVIEWS_SCHEMA.fieldNames()))
-    kept = reviews_of_kept_games(cleaned, games)
+    """Complete, distinct, parseable reviews of games that pass the title filter.
+
+    Keeping reviews of kept games is a test of each row's ``app_id``, so it is
+    applied first, on the raw scan: the deduplication then shuffles only kept
+    rows, and the semi join reads a scan that is cheap to read twice.
+    """
+    kept = reviews_of_kept_games(reviews.select(*schemas.RAW_REVIEWS_SCHEMA.fieldNames()), games)
+    cleaned = clean_reviews(kept)
     cols = [(strict_int(f.name, f.name) if isinstance(f.dataType, T.IntegerType) else F.col(f.name))
             .alias(f.name) for f in schemas.STG_REVIEWS_SCHEMA.fields]
-    return kept.select(*cols)
+    return cleaned.select(*cols)
 
 
 def stage_users(users: DataFrame) -> DataFrame:
