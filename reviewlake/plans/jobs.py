@@ -27,31 +27,38 @@ log = logging.getLogger(__name__)
 # ---------------------------------------------------------------- staging
 
 def stage_games_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage the catalogue without add-ons and soundtracks into ``stg.games``."""
     return refresh_table(staging.stage_games(read_games(spark, input_dir)), S.STG_GAMES)
 
 
 def stage_games_strict_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage every listing with strict integers and a release timestamp into ``stg.games``."""
     return refresh_table(staging.stage_games_strict(read_games(spark, input_dir)), S.STG_GAMES)
 
 
 def stage_reviews_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage all reviews (strict ids, parsed dates and flags) into ``stg.recommendations``."""
     return refresh_table(staging.stage_reviews(read_reviews(spark, input_dir)), S.STG_REVIEWS)
 
 
 def stage_reviews_clean_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage complete, distinct, parseable reviews of kept games into ``stg.recommendations``."""
     staged = staging.stage_reviews_clean(read_reviews(spark, input_dir), read_games(spark, input_dir))
     return refresh_table(staged, S.STG_REVIEWS)
 
 
 def stage_users_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage user profiles with strict 32-bit integers into ``stg.users``."""
     return refresh_table(staging.stage_users(read_users(spark, input_dir)), S.STG_USERS)
 
 
 def stage_users_clean_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage complete, distinct user profiles into ``stg.users``."""
     return refresh_table(staging.stage_users_clean(read_users(spark, input_dir)), S.STG_USERS)
 
 
 def stage_metadata_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage the first usable metadata record per game into ``stg.metadata``."""
     return refresh_table(staging.stage_metadata(read_metadata_lines(spark, input_dir)), S.STG_METADATA)
 
 
@@ -76,21 +83,25 @@ def stage_csv_inputs_job(spark: SparkSession, input_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- core
 
 def core_games_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage the catalogue and promote it to the typed ``core.games``."""
     staged = staging.stage_games(read_games(spark, input_dir))
     return load_typed(core.core_games(staged), S.CORE_GAMES, S.CORE_GAMES_DDL)
 
 
 def core_reviews_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage reviews and promote them to ``core.recommendations`` (whole hours, text date and flag)."""
     staged = staging.stage_reviews(read_reviews(spark, input_dir))
     return load_typed(core.core_reviews(staged), S.CORE_REVIEWS, S.CORE_REVIEWS_DDL)
 
 
 def core_users_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage user profiles and copy them to ``core.users``."""
     staged = staging.stage_users(read_users(spark, input_dir))
     return load_typed(core.core_users(staged), S.CORE_USERS, S.CORE_USERS_DDL)
 
 
 def core_metadata_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage metadata and keep the non-empty tag lists in ``core.metadata``."""
     staged = staging.stage_metadata(read_metadata_lines(spark, input_dir))
     return load_typed(core.core_metadata(staged), S.CORE_METADATA, S.CORE_METADATA_DDL)
 
@@ -135,12 +146,14 @@ def promote_to_core_job(spark: SparkSession, input_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def hours_by_rating_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build ``mart.average_hours_hypothesis``: mean per-game playtime per score."""
     rows = marts.hours_by_rating(staging.stage_games(read_games(spark, input_dir)),
                                  read_reviews(spark, input_dir))
     return load_typed(rows, S.MART_HOURS_BY_RATING, S.MART_HOURS_BY_RATING_DDL)
 
 
 def price_review_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build ``mart.price_review_summary``: reviewed games, reviews and positives per price band."""
     rows = marts.price_review_summary(staging.stage_games(read_games(spark, input_dir)),
                                       read_reviews(spark, input_dir))
     stored = load_typed(rows, S.MART_PRICE_REVIEWS, S.MART_PRICE_REVIEWS_DDL)
@@ -148,44 +161,53 @@ def price_review_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def tag_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build ``mart.tags_summary``: tag occurrences and mean rounded playtime."""
     metadata = core.core_metadata(staging.stage_metadata(read_metadata_lines(spark, input_dir)))
     rows = marts.tag_summary(metadata, read_reviews(spark, input_dir))
     return load_typed(rows, S.MART_TAGS, S.MART_TAGS_DDL)
 
 
 def hours_by_rating_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows of playtime by rating, computed from the inputs without writing the mart."""
     return marts.hours_by_rating(staging.stage_games(read_games(spark, input_dir)),
                                  read_reviews(spark, input_dir))
 
 
 def spearman_hours_rating_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spearman shortcut coefficient between score and mean playtime."""
     return marts.spearman_hours_rating(hours_by_rating_rows(spark, input_dir))
 
 
 def mart_preview_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The five lowest-score rows of playtime by rating."""
     return marts.mart_preview(hours_by_rating_rows(spark, input_dir))
 
 
 def hours_by_rating_label_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged games and mean per-game playtime per store rating label."""
     return marts.hours_by_rating_label(staging.stage_games(read_games(spark, input_dir)),
                                        read_reviews(spark, input_dir))
 
 
 def hours_by_rating_weighted_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Review-weighted mean playtime per score."""
     return marts.hours_by_rating_weighted(staging.stage_games(read_games(spark, input_dir)),
                                           read_reviews(spark, input_dir))
 
 
 def top_tags_by_hours_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten tags with the longest mean playtime."""
     metadata = core.core_metadata(staging.stage_metadata(read_metadata_lines(spark, input_dir)))
     return marts.top_tags_by_hours(marts.tag_summary(metadata, read_reviews(spark, input_dir)))
 
 
 def game_price_band_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Price band of every catalogue listing."""
     return marts.game_price_bands(read_games(spark, input_dir))
 
 
 def review_counts_per_game_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews and positive reviews per game."""
     return marts.review_counts(read_reviews(spark, input_dir))
 
 
@@ -255,8 +277,10 @@ def run_full_refresh(spark: SparkSession, input_dir: str, *, clean: bool = False
 
 
 def full_refresh_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the whole job in default mode; rows per written table."""
     return run_full_refresh(spark, input_dir, clean=False)[0]
 
 
 def full_refresh_clean_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the whole job with cleaned users and reviews; rows per written table."""
     return run_full_refresh(spark, input_dir, clean=True)[0]

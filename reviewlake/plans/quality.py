@@ -31,26 +31,32 @@ CHECKED_REVIEWS = "stg.recommendations_checked"
 # ---------------------------------------------------------------- cleaning steps
 
 def kept_game_ids_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct ids of games passing the title filter."""
     return cleaning.kept_game_ids(read_games(spark, input_dir))
 
 
 def reviews_of_kept_games_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw reviews of games passing the title filter."""
     return cleaning.reviews_of_kept_games(read_reviews(spark, input_dir), read_games(spark, input_dir))
 
 
 def drop_incomplete_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews without a missing value."""
     return cleaning.drop_incomplete(read_reviews(spark, input_dir))
 
 
 def coerce_lenient_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews converted to their declared types without failing."""
     return cleaning.coerce_reviews(read_reviews(spark, input_dir))
 
 
 def drop_duplicate_rows_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """User profiles with repeated rows removed."""
     return cleaning.drop_duplicate_rows(read_users(spark, input_dir))
 
 
 def clean_table_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews cleaned: complete, distinct and parseable."""
     return cleaning.clean_reviews(read_reviews(spark, input_dir))
 
 
@@ -231,34 +237,42 @@ def stage_metadata_quarantine_job(spark: SparkSession, input_dir: str) -> DataFr
 
 
 def orphan_reviews_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews of games missing from the catalogue, per game."""
     return orphan_reviews(read_reviews(spark, input_dir), read_games(spark, input_dir))
 
 
 def game_review_reconciliation_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stated review counts and positive ratios of the catalogue against delivered reviews."""
     return game_review_reconciliation(read_games(spark, input_dir), read_reviews(spark, input_dir))
 
 
 def games_without_reviews_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Catalogue games no review refers to."""
     return games_without_reviews(read_games(spark, input_dir), read_reviews(spark, input_dir))
 
 
 def duplicate_reviews_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews delivered more than once."""
     return duplicate_reviews(read_reviews(spark, input_dir))
 
 
 def duplicate_games_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listings repeated in the catalogue and how many variants they have."""
     return duplicate_games(read_games(spark, input_dir))
 
 
 def metadata_conflicts_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Games with several usable metadata records and how many distinct lists they state."""
     return metadata_conflicts(read_metadata_lines(spark, input_dir))
 
 
 def metadata_coverage_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Metadata coverage of the catalogue and metadata of unknown games."""
     staged = staging.stage_metadata(read_metadata_lines(spark, input_dir))
     return metadata_coverage(read_games(spark, input_dir), staged)
 
 
 def data_quality_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per-column quality counts of the three tabular inputs."""
     return data_quality_report(read_games(spark, input_dir), read_reviews(spark, input_dir),
                                read_users(spark, input_dir))

@@ -10,7 +10,6 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from reviewlake import schemas as S
 from reviewlake.plans import marts, staging
 from reviewlake.streaming import metadata as stream_md
 from reviewlake.streaming import reviews as stream_rv
