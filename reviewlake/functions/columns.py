@@ -19,6 +19,8 @@ _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # White space removed from both ends of parsed text: space, tab, line feed,
 # vertical tab, form feed and carriage return.
 _WHITESPACE = " \t\n\x0b\x0c\r"
+# Range of a 32-bit integer column.
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def col_of(c: Column | str) -> Column:
@@ -79,9 +81,6 @@ def round_half_even_int(c: Column | str) -> Column:
     return F.bround(col_of(c), 0).cast("int")
 
 
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
-
 def strict_int(c: Column | str, name: str) -> Column:
     """Cast to a 32-bit integer, failing the job on a NULL or out-of-range value.
 
@@ -98,7 +97,7 @@ def strict_int(c: Column | str, name: str) -> Column:
 
 
 def strict_long(c: Column | str, name: str) -> Column:
-    """Like :func:`strict_int` for 64-bit integers."""
+    """Cast to a 64-bit integer, failing the job on a NULL value."""
     c = col_of(c)
     return F.when(c.isNull(), F.raise_error(F.lit(f"NULL value in integer column {name}"))) \
         .otherwise(c.cast("bigint"))
