@@ -41,7 +41,11 @@ def refresh_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def declare_table(spark: SparkSession, name: str, ddl: str) -> None:
-    """(Re)declare an empty typed table at its location, keeping no old rows."""
+    """(Re)declare the typed table at its location.
+
+    Rows already stored there stay visible until the next overwrite replaces
+    them; only the table definition changes here.
+    """
     location = table_location(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
@@ -61,8 +65,9 @@ def load_typed(df: DataFrame, name: str, ddl: str) -> DataFrame:
 
     The table is declared from ``ddl`` and filled by column name.  Values are
     checked against the declared types on insert (overflow and text longer than
-    a VARCHAR length fail the job), and the old rows are replaced only when the
-    insert commits.
+    a VARCHAR length fail the job).  The overwrite removes the stored rows and
+    commits the new files when the job ends, so a failed job leaves the table
+    empty, never partial, and rerunning the job rebuilds it.
     """
     spark = df.sparkSession
     declare_table(spark, name, ddl)
