@@ -72,7 +72,11 @@ def load_typed(df: DataFrame, name: str, ddl: str) -> DataFrame:
     spark = df.sparkSession
     declare_table(spark, name, ddl)
     columns = spark.table(name).columns
-    df.select(*columns).write.insertInto(name, overwrite=True)
+    try:
+        df.select(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        # After a failure the cached file listing still names the removed files.
+        spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -321,3 +321,15 @@ def test_jobs_give_the_same_rows_when_hot_keys_are_split(spark, monkeypatch):
         assert_same_rows(classify_reviews(reviews, games).collect(), plain_classified)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_failed_typed_load_leaves_no_partial_rows(spark, scratch):
+    from reviewlake.plans import core as core_plans
+
+    good = spark.createDataFrame([(1, 2, 3), (4, 5, 6)], "user_id bigint, products int, reviews int")
+    load_typed(core_plans.core_users(staging.stage_users(good)), "work.users_load_check", S.CORE_USERS_DDL)
+    bad = spark.createDataFrame([(7, 8, 9), (10, None, 1)], "user_id bigint, products int, reviews int")
+    with pytest.raises(Exception):
+        load_typed(core_plans.core_users(staging.stage_users(bad)), "work.users_load_check", S.CORE_USERS_DDL)
+    left = [tuple(r) for r in spark.table("work.users_load_check").collect()]
+    assert left == []
