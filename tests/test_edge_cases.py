@@ -333,3 +333,13 @@ def test_failed_typed_load_leaves_no_partial_rows(spark, scratch):
         load_typed(core_plans.core_users(staging.stage_users(bad)), "work.users_load_check", S.CORE_USERS_DDL)
     left = [tuple(r) for r in spark.table("work.users_load_check").collect()]
     assert left == []
+
+
+def test_failed_staging_leaves_no_partial_table(spark, scratch):
+    good = write_inputs(spark, scratch, users=[(1, 2, 3)])
+    jobs.stage_users_job(spark, good).collect()
+    bad = write_inputs(spark, scratch, users=[(1, 2, 3), (2, None, 1)])
+    with pytest.raises(Exception):
+        jobs.stage_users_job(spark, bad)
+    assert not spark.catalog.tableExists(S.STG_USERS) or spark.table(S.STG_USERS).count() == 0
+    assert [tuple(r) for r in jobs.stage_users_job(spark, good).collect()] == [(1, 2, 3)]
