@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reviewlake import schemas as S
 from reviewlake.plans import core, marts, staging
 from reviewlake.sinks.tables import ensure_database, load_typed, refresh_table, replace_view, table_row_counts
+from reviewlake.session import materialize
 from reviewlake.sources.files import read_text_lines
 from reviewlake.sources.inputs import read_games, read_metadata_lines, read_reviews, read_users
 
@@ -160,9 +161,18 @@ def price_review_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return stored.orderBy(F.asc_nulls_last("price_category"))
 
 
+def staged_tag_lists(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Non-empty first tag list per game, parsed once and stored for reuse.
+
+    The tag jobs read the lists more than once (hot-game detection, then the
+    join), so the JSON is parsed a single time.
+    """
+    return materialize(core.core_metadata(staging.stage_metadata(read_metadata_lines(spark, input_dir))))
+
+
 def tag_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build ``mart.tags_summary``: tag occurrences and mean rounded playtime."""
-    metadata = core.core_metadata(staging.stage_metadata(read_metadata_lines(spark, input_dir)))
+    metadata = staged_tag_lists(spark, input_dir)
     rows = marts.tag_summary(metadata, read_reviews(spark, input_dir))
     return load_typed(rows, S.MART_TAGS, S.MART_TAGS_DDL)
 
@@ -197,7 +207,7 @@ def hours_by_rating_weighted_job(spark: SparkSession, input_dir: str) -> DataFra
 
 def top_tags_by_hours_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten tags with the longest mean playtime."""
-    metadata = core.core_metadata(staging.stage_metadata(read_metadata_lines(spark, input_dir)))
+    metadata = staged_tag_lists(spark, input_dir)
     return marts.top_tags_by_hours(marts.tag_summary(metadata, read_reviews(spark, input_dir)))
 
 
