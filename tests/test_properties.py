@@ -113,3 +113,30 @@ def test_marts_do_not_depend_on_partitioning(spark):
     many = sorted(map(tuple, marts.price_review_summary(games.repartition(7), reviews.repartition(11)).collect()),
                   key=repr)
     assert one == many
+
+
+def test_sketch_estimates_stay_within_bounds_on_odd_input(spark):
+    import duckdb
+
+    from reviewlake.plans import analytics
+
+    d = str(data_dir() / "odd")
+    est = {r.app_id: r.reviewers_estimate for r in analytics.approx_distinct_reviewers_per_game_job(spark, d).collect()}
+    exact = dict(duckdb.sql(f"SELECT app_id, count(DISTINCT user_id) FROM '{d}/recommendations.parquet' "
+                            "GROUP BY app_id").fetchall())
+    assert est.keys() == exact.keys()
+    errors = [abs(est[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+    got = {r.app_id: r for r in analytics.approx_hours_quantiles_per_game_job(spark, d).collect()}
+    values = {}
+    for app, h in duckdb.sql(f"SELECT app_id, hours FROM '{d}/recommendations.parquet' "
+                             "WHERE hours IS NOT NULL AND NOT isnan(hours)").fetchall():
+        values.setdefault(app, []).append(h)
+    assert got.keys() == values.keys()
+    for app, vs in values.items():
+        m = len(vs)
+        for q, p in ((0.5, got[app].p50), (0.9, got[app].p90)):
+            assert p in vs
+            assert sum(v <= p for v in vs) >= (q - 0.01) * m
+            assert sum(v >= p for v in vs) >= (1 - q - 0.01) * m
