@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,8 +85,12 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], h
     hot = F.broadcast(spark.createDataFrame(hot_rows, hot_schema))
 
     row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or big.columns)])
+    # Rows with a NULL key match nothing, so any piece will do: deal them over all partitions.
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     big_pieces = (big.join(hot, keys, "left")
-                  .withColumn(_PIECE, F.when(F.col(_PIECES).isNull(), F.lit(0))
+                  .withColumn(_PIECE, F.when(no_key, F.pmod(row_hash, F.lit(partitions)).cast("int"))
+                              .when(F.col(_PIECES).isNull(), F.lit(0))
                               .otherwise(F.pmod(row_hash, F.col(_PIECES)).cast("int")))
                   .drop(_PIECES))
     small_pieces = (small.join(hot, keys, "left")

@@ -11,15 +11,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas as S
 from reviewlake.plans import core, marts, staging
-from reviewlake.sinks.tables import ensure_database, load_typed, refresh_table, replace_view, table_row_counts
+from reviewlake.sinks.tables import ensure_database, load_typed, refresh_table, replace_view, row_counts
 from reviewlake.session import materialize
-from reviewlake.sources.files import read_text_lines
+from reviewlake.sources.files import read_csv, read_text_lines
 from reviewlake.sources.inputs import read_games, read_metadata_lines, read_reviews, read_users
 
 log = logging.getLogger(__name__)
@@ -75,10 +76,8 @@ def stage_metadata_text_job(spark: SparkSession, path: str) -> DataFrame:
 
 def stage_csv_inputs_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stage games, reviews and users; any unfit strict value fails the job."""
-    stage_games_job(spark, input_dir)
-    stage_reviews_job(spark, input_dir)
-    stage_users_job(spark, input_dir)
-    return table_row_counts(spark, [S.STG_GAMES, S.STG_REVIEWS, S.STG_USERS])
+    return row_counts({S.STG_GAMES: stage_games_job(spark, input_dir), S.STG_REVIEWS: stage_reviews_job(spark, input_dir),
+                       S.STG_USERS: stage_users_job(spark, input_dir)})
 
 
 # ---------------------------------------------------------------- core
@@ -120,28 +119,30 @@ def run_concurrently(tasks: list[Callable[[], object]]) -> list:
     return [f.result() for f in futures]
 
 
+def _run_named(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    return dict(zip(tasks, run_concurrently(list(tasks.values()))))
+
+
 def _ensure_layers(spark: SparkSession) -> None:
     for db in (S.STAGING_DB, S.CORE_DB, S.MART_DB, S.WORK_DB):
         ensure_database(spark, db)
 
 
-def promote_staging_tables(spark: SparkSession) -> list[str]:
-    """Promote the four ``stg`` tables to ``core``; return the core table names."""
+def promote_staged(spark: SparkSession, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Promote the four staged tables to ``core``; return the core tables by name."""
     _ensure_layers(spark)
-    run_concurrently([
-        lambda: load_typed(core.core_games(spark.table(S.STG_GAMES)), S.CORE_GAMES, S.CORE_GAMES_DDL),
-        lambda: load_typed(core.core_reviews(spark.table(S.STG_REVIEWS)), S.CORE_REVIEWS, S.CORE_REVIEWS_DDL),
-        lambda: load_typed(core.core_users(spark.table(S.STG_USERS)), S.CORE_USERS, S.CORE_USERS_DDL),
-        lambda: load_typed(core.core_metadata(spark.table(S.STG_METADATA)), S.CORE_METADATA,
-                           S.CORE_METADATA_DDL),
-    ])
-    return [S.CORE_GAMES, S.CORE_REVIEWS, S.CORE_USERS, S.CORE_METADATA]
+    return _run_named({
+        S.CORE_GAMES: lambda: load_typed(core.core_games(staged[S.STG_GAMES]), S.CORE_GAMES, S.CORE_GAMES_DDL),
+        S.CORE_REVIEWS: lambda: load_typed(core.core_reviews(staged[S.STG_REVIEWS]), S.CORE_REVIEWS, S.CORE_REVIEWS_DDL),
+        S.CORE_USERS: lambda: load_typed(core.core_users(staged[S.STG_USERS]), S.CORE_USERS, S.CORE_USERS_DDL),
+        S.CORE_METADATA: lambda: load_typed(core.core_metadata(staged[S.STG_METADATA]), S.CORE_METADATA,
+                                            S.CORE_METADATA_DDL),
+    })
 
 
 def promote_to_core_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stage the four inputs, then promote them; returns ``(table_name, row_count)``."""
-    _stage_all(spark, input_dir, clean=False)
-    return table_row_counts(spark, promote_staging_tables(spark))
+    return row_counts(promote_staged(spark, stage_all(spark, read_inputs(spark, input_dir))))
 
 
 # ---------------------------------------------------------------- marts
@@ -226,64 +227,97 @@ AVG_HOURS_VIEW_SQL = f"SELECT app_id, avg(hours) AS avg_hours FROM {S.STG_REVIEW
 
 def avg_hours_view_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stage reviews, then (re)register the per-game mean playtime view over them."""
-    stage_reviews_job(spark, input_dir)
-    return replace_view(spark, S.VIEW_AVG_HOURS, AVG_HOURS_VIEW_SQL)
+    staged = stage_reviews_job(spark, input_dir)
+    replace_view(spark, S.VIEW_AVG_HOURS, AVG_HOURS_VIEW_SQL)
+    # The view's query over the reviews staged here, whatever another job stages meanwhile.
+    return spark.sql(AVG_HOURS_VIEW_SQL.replace(S.STG_REVIEWS, "{reviews}"), reviews=staged)
 
 
 # ---------------------------------------------------------------- full refresh
 
-def _stage_all(spark: SparkSession, input_dir: str, *, clean: bool) -> None:
-    games = read_games(spark, input_dir)
-    reviews = read_reviews(spark, input_dir)
-    users = read_users(spark, input_dir)
-    lines = read_metadata_lines(spark, input_dir)
-    _ensure_layers(spark)
-    run_concurrently([
-        lambda: refresh_table(staging.stage_games(games), S.STG_GAMES),
-        lambda: refresh_table(staging.stage_reviews_clean(reviews, games) if clean
-                              else staging.stage_reviews(reviews), S.STG_REVIEWS),
-        lambda: refresh_table(staging.stage_users_clean(users) if clean
-                              else staging.stage_users(users), S.STG_USERS),
-        lambda: refresh_table(staging.stage_metadata(lines), S.STG_METADATA),
-    ])
+class Inputs(NamedTuple):
+    """The raw inputs; ``line_order`` is the column of ``lines`` that gives the file order."""
+
+    games: DataFrame
+    reviews: DataFrame
+    users: DataFrame
+    lines: DataFrame
+    line_order: str = "line_no"
 
 
-FULL_REFRESH_TABLES = [
-    S.STG_GAMES, S.STG_REVIEWS, S.STG_USERS, S.STG_METADATA,
-    S.CORE_GAMES, S.CORE_REVIEWS, S.CORE_USERS, S.CORE_METADATA,
-    S.MART_HOURS_BY_RATING, S.MART_PRICE_REVIEWS, S.MART_TAGS,
-]
+def read_inputs(spark: SparkSession, input_dir: str) -> Inputs:
+    """The inputs as Parquet tables in one folder."""
+    return Inputs(read_games(spark, input_dir), read_reviews(spark, input_dir), read_users(spark, input_dir),
+                  read_metadata_lines(spark, input_dir))
 
 
-def build_marts(spark: SparkSession) -> None:
-    """The three marts from the warehouse tables, built concurrently.
+def read_delivered_files(spark: SparkSession, input_dir: str) -> Inputs:
+    """The inputs as delivered: ``games.csv``, ``recommendations.csv``, ``users.csv`` and ``games_metadata.json``.
+
+    The CSV files are Latin-1 with a header.  Only game titles hold line breaks, so
+    the other files are read in splits.  A missing or empty file fails the job.
+    """
+    folder = input_dir.rstrip("/")
+    tables = [read_csv(spark, f"{folder}/{name}.csv", schema, multi_line=name == S.GAMES, strict=True)
+              for name, schema in ((S.GAMES, S.STG_GAMES_SCHEMA), (S.RECOMMENDATIONS, S.RAW_REVIEWS_SCHEMA),
+                                   (S.USERS, S.RAW_USERS_SCHEMA))]
+    lines = read_text_lines(spark, f"{folder}/games_metadata.json")
+    for name, df in zip((S.GAMES, S.RECOMMENDATIONS, S.USERS, S.GAMES_METADATA), (*tables, lines)):
+        if df.isEmpty():
+            raise ValueError(f"the delivered file of {name} holds no rows")
+    return Inputs(*tables, lines, "line_order")
+
+
+def stage_all(spark: SparkSession, inputs: Inputs, *, clean: bool = False) -> dict[str, DataFrame]:
+    """Stage the four inputs; return the staged tables by name."""
+    games, reviews, users, lines, line_order = inputs
+    _ensure_layers(spark)
+    return _run_named({
+        S.STG_GAMES: lambda: refresh_table(staging.stage_games(games), S.STG_GAMES),
+        S.STG_REVIEWS: lambda: refresh_table(staging.stage_reviews_clean(reviews, games) if clean
+                                             else staging.stage_reviews(reviews), S.STG_REVIEWS),
+        S.STG_USERS: lambda: refresh_table(staging.stage_users_clean(users) if clean
+                                           else staging.stage_users(users), S.STG_USERS),
+        S.STG_METADATA: lambda: refresh_table(staging.stage_metadata(lines, line_order), S.STG_METADATA),
+    })
+
+
+def build_marts(spark: SparkSession, staged: dict[str, DataFrame], promoted: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three marts, built concurrently from staged and core tables.
 
     Playtime by rating reads staged games and fractional staged hours; the price
     and tag marts read core tables, whose hours are already rounded.
     """
     _ensure_layers(spark)
-    run_concurrently([
-        lambda: load_typed(marts.hours_by_rating(spark.table(S.STG_GAMES), spark.table(S.STG_REVIEWS)),
-                           S.MART_HOURS_BY_RATING, S.MART_HOURS_BY_RATING_DDL),
-        lambda: load_typed(marts.price_review_summary(spark.table(S.CORE_GAMES), spark.table(S.CORE_REVIEWS)),
-                           S.MART_PRICE_REVIEWS, S.MART_PRICE_REVIEWS_DDL),
-        lambda: load_typed(marts.tag_summary(spark.table(S.CORE_METADATA), spark.table(S.CORE_REVIEWS)),
-                           S.MART_TAGS, S.MART_TAGS_DDL),
-    ])
+    reviews = promoted[S.CORE_REVIEWS]
+    return _run_named({
+        S.MART_HOURS_BY_RATING: lambda: load_typed(
+            marts.hours_by_rating(staged[S.STG_GAMES], staged[S.STG_REVIEWS]),
+            S.MART_HOURS_BY_RATING, S.MART_HOURS_BY_RATING_DDL),
+        S.MART_PRICE_REVIEWS: lambda: load_typed(
+            marts.price_review_summary(promoted[S.CORE_GAMES], reviews), S.MART_PRICE_REVIEWS, S.MART_PRICE_REVIEWS_DDL),
+        S.MART_TAGS: lambda: load_typed(
+            marts.tag_summary(promoted[S.CORE_METADATA], reviews), S.MART_TAGS, S.MART_TAGS_DDL),
+    })
 
 
-def run_full_refresh(spark: SparkSession, input_dir: str, *, clean: bool = False) -> tuple[DataFrame, dict]:
-    """Inputs to staging, core, marts and the coefficient.
+def refresh_warehouse(spark: SparkSession, inputs: Inputs, *, clean: bool = False) -> tuple[DataFrame, dict]:
+    """Inputs to staging, core, marts and the coefficient, every step on the tables of this run.
 
     Returns the ``(table_name, row_count)`` frame of the eleven tables and the
     coefficient as a dict with ``n``, ``sum_d2`` and ``rho``.
     """
-    _stage_all(spark, input_dir, clean=clean)
-    promote_staging_tables(spark)
-    build_marts(spark)
-    coefficient = marts.spearman_hours_rating(spark.table(S.MART_HOURS_BY_RATING)).first().asDict()
+    staged = stage_all(spark, inputs, clean=clean)
+    promoted = promote_staged(spark, staged)
+    built = build_marts(spark, staged, promoted)
+    coefficient = marts.spearman_hours_rating(built[S.MART_HOURS_BY_RATING]).first().asDict()
     log.info("spearman coefficient of playtime by rating: %s", coefficient)
-    return table_row_counts(spark, FULL_REFRESH_TABLES), coefficient
+    return row_counts(staged | promoted | built), coefficient
+
+
+def run_full_refresh(spark: SparkSession, input_dir: str, *, clean: bool = False) -> tuple[DataFrame, dict]:
+    """The full refresh from the Parquet inputs of a folder."""
+    return refresh_warehouse(spark, read_inputs(spark, input_dir), clean=clean)
 
 
 def full_refresh_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -294,3 +328,8 @@ def full_refresh_job(spark: SparkSession, input_dir: str) -> DataFrame:
 def full_refresh_clean_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the whole job with cleaned users and reviews; rows per written table."""
     return run_full_refresh(spark, input_dir, clean=True)[0]
+
+
+def full_refresh_from_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the whole job from the delivered CSV and JSON Lines files; rows per written table."""
+    return refresh_warehouse(spark, read_delivered_files(spark, input_dir))[0]

@@ -26,8 +26,8 @@ from reviewlake.sources.inputs import read_reviews
 
 
 def append_csv_file(spark: SparkSession, path: str, table: str, schema: T.StructType) -> DataFrame:
-    """Append the rows of a headered CSV file to ``table``; never replaces rows."""
-    rows = read_csv(spark, path, schema, multi_line=False)
+    """Append the rows of a headered CSV file to ``table``; a value that does not fit its type fails the job."""
+    rows = read_csv(spark, path, schema, multi_line=False, strict=True)
     return append_table(rows, table)
 
 

@@ -2,18 +2,31 @@
 
 Tables are Parquet tables in the session catalog, one database per warehouse
 layer.  Each sink creates its database when missing, so any job can run first.
-Tables are stored at ``<database location>/<table>``; a full refresh replaces
-the table's files through Spark's commit protocol, so a failed job leaves no
-partial rows, and rerunning a job always rebuilds the same table.
+
+A full refresh writes a new version to a folder of its own next to the others and
+points the table at it once the write has committed.  A failed job leaves the last
+good version in place, jobs that refresh the same table at the same time do not
+touch each other's files, and running readers keep the version they began with.
+The sinks return the version they wrote, so a job that goes on from there is not
+affected by later refreshes.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_SWITCH_ATTEMPTS = 5
+_switching = threading.RLock()
+
+
 def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
@@ -31,53 +44,74 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{table}"
 
 
-def refresh_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace table ``name`` with the rows of ``df``; return the stored table."""
-    spark = df.sparkSession
-    location = table_location(spark, name)
-    (df.write.mode("overwrite").format("parquet")
-     .option("path", location).saveAsTable(name))
-    return spark.table(name)
+def _new_version(spark: SparkSession, name: str) -> str:
+    return f"{table_location(spark, name)}-{uuid.uuid4().hex}"
+
 
+def _ddl(schema: T.StructType, columns: list[str] | None = None) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
+                     if columns is None or f.name in columns)
 
-def declare_table(spark: SparkSession, name: str, ddl: str) -> None:
-    """(Re)declare the typed table at its location.
 
-    Rows already stored there stay visible until the next overwrite replaces
-    them; only the table definition changes here.
+def _point_table(spark: SparkSession, name: str, ddl: str, location: str) -> None:
+    """Make table ``name`` show the files at ``location``.
+
+    A table with the same columns changes its location in one catalog call.
+    Another application may create or drop the table in between; the switch is
+    then tried again.
     """
-    location = table_location(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+    wanted = T.StructType.fromDDL(ddl)
+    with _switching:
+        for attempt in range(1, _SWITCH_ATTEMPTS + 1):
+            try:
+                if spark.catalog.tableExists(name):
+                    if spark.table(name).schema.simpleString() == wanted.simpleString() and "varchar" not in ddl.lower():
+                        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                        return
+                    spark.sql(f"DROP TABLE IF EXISTS {name}")
+                spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+                return
+            except AnalysisException:
+                if attempt == _SWITCH_ATTEMPTS:
+                    raise
+
+
+def refresh_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` with the rows of ``df``; return the version written."""
+    spark = df.sparkSession
+    location = _new_version(spark, name)
+    df.write.parquet(location)
+    _point_table(spark, name, _ddl(df.schema), location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Declare an empty Parquet table with ``schema`` unless it exists already."""
     if spark.catalog.tableExists(name):
         return
-    location = table_location(spark, name)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+    location = _new_version(spark, name)
+    with _switching:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
 def load_typed(df: DataFrame, name: str, ddl: str) -> DataFrame:
     """Full refresh into a table with declared column types.
 
-    The table is declared from ``ddl`` and filled by column name.  Values are
-    checked against the declared types on insert (overflow and text longer than
-    a VARCHAR length fail the job).  The overwrite removes the stored rows and
-    commits the new files when the job ends, so a failed job leaves the table
-    empty, never partial, and rerunning the job rebuilds it.
+    The rows are filled by column name and checked against the declared types
+    (overflow and text longer than a VARCHAR length fail the job).  The table
+    changes only after all rows are written; returns the version written.
     """
     spark = df.sparkSession
-    declare_table(spark, name, ddl)
-    columns = spark.table(name).columns
+    location = _new_version(spark, name)
+    loading = f"{name}_loading_{uuid.uuid4().hex}"  # holds the types while the rows are written
+    spark.sql(f"CREATE TABLE {loading} ({ddl}) USING parquet LOCATION '{location}'")
     try:
-        df.select(*columns).write.insertInto(name, overwrite=True)
+        schema = spark.table(loading).schema
+        df.select(*schema.names).write.insertInto(loading, overwrite=False)
     finally:
-        # After a failure the cached file listing still names the removed files.
-        spark.catalog.refreshTable(name)
-    return spark.table(name)
+        spark.sql(f"DROP TABLE IF EXISTS {loading}")
+    _point_table(spark, name, ddl, location)
+    return spark.read.schema(schema).parquet(location)
 
 
 def refresh_split(df: DataFrame, by: Column, tables: dict[str, tuple[str, list[str]]],
@@ -85,21 +119,19 @@ def refresh_split(df: DataFrame, by: Column, tables: dict[str, tuple[str, list[s
     """Write ``df`` once, split by the value of ``by``, as several tables.
 
     ``tables`` maps each value of ``by`` to ``(table name, columns)``.  Rows are
-    written in one job, partitioned by that value under table ``base``'s location;
-    each table is then declared over its partition folder.  A value with no rows
-    gives an empty table.  Returns the stored tables by value.
+    written in one job, partitioned by that value in a new folder beside table
+    ``base``; each table is then pointed at its partition folder.  A value with no
+    rows gives an empty table.  Returns the stored tables by value.
     """
     spark = df.sparkSession
-    location = table_location(spark, base)
-    (df.withColumn("_part", by).write.mode("overwrite").format("parquet")
+    location = _new_version(spark, base)
+    (df.withColumn("_part", by).write.format("parquet")
      .partitionBy("_part").save(location))
     out = {}
     for value, (name, columns) in tables.items():
-        fields = {f.name: f for f in df.schema.fields}
-        ddl = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in columns)
         table_location(spark, name)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}/_part={value}'")
+        ddl = ", ".join(_ddl(df.schema, [c]) for c in columns)
+        _point_table(spark, name, ddl, f"{location}/_part={value}")
         out[value] = spark.table(name)
     return out
 
@@ -111,8 +143,7 @@ def append_table(df: DataFrame, name: str) -> DataFrame:
         columns = spark.table(name).columns
         df.select(*columns).write.insertInto(name, overwrite=False)
     else:
-        location = table_location(spark, name)
-        df.write.mode("append").format("parquet").option("path", location).saveAsTable(name)
+        refresh_table(df, name)
     return spark.table(name)
 
 
@@ -136,15 +167,13 @@ def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Create or replace a catalog view; it is evaluated afresh on every read."""
     db, _ = _split(name)
     ensure_database(spark, db)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    with _switching:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     return spark.table(name)
 
 
-def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    """One row per table: ``table_name`` and ``row_count``, counted from storage."""
-    parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: ``table_name`` and ``row_count``, counted from the given frames."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -11,8 +11,8 @@ committed are not read again and no row is lost or repeated.
 * ``stream_price_review_summary`` keeps the same per-game counts and rebuilds the
   price-band summary against the static catalogue after each micro-batch.
 * ``stream_daily_reviews`` counts reviews per review day with a watermark, so
-  rows dated too far behind the newest day seen are dropped and finished days
-  are emitted once.
+  rows dated too far behind the newest day of earlier batches are dropped; the
+  table holds open days too.
 """
 
 from __future__ import annotations
@@ -107,8 +107,11 @@ def stream_price_review_summary(spark: SparkSession, source_dir: str, games: Dat
 def stream_daily_reviews(spark: SparkSession, source_dir: str, checkpoint: str, table: str, *,
                          lateness: str = "30 days", available_now: bool = True,
                          max_files_per_batch: int | None = None) -> StreamingQuery:
-    """Reviews per review day, with rows dated more than ``lateness`` behind the
-    newest date seen dropped; a day is written once the watermark passes it."""
+    """Reviews per review day, without rows dated more than ``lateness`` behind the newest date of earlier batches.
+
+    After each batch the days it changed replace their rows in ``table``, so open
+    days are there as well and a replayed batch changes nothing.
+    """
     reviews = review_stream(spark, source_dir, max_files_per_batch=max_files_per_batch)
     # Event time is the review day as an instant at its UTC midnight, so day
     # windows and the day written out do not depend on the session time zone.
@@ -121,8 +124,11 @@ def stream_daily_reviews(spark: SparkSession, source_dir: str, checkpoint: str,
              .agg(F.count(F.lit(1)).alias("reviews"))
              .select(window_day.alias("day"), "reviews"))
     ensure_table(spark, table, DAILY_SCHEMA)
-    writer = (daily.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.toTable(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        others = batch.sparkSession.table(table).join(batch.select("day"), "day", "left_anti")
+        refresh_table(others.unionByName(batch), table)
+
+    writer = (daily.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return _run(writer, available_now)

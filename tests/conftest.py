@@ -7,7 +7,6 @@ variable, which holds the scale folders sf0.001, sf0.01 and sf0.1 and the
 
 from __future__ import annotations
 
-import os
 import tempfile
 from pathlib import Path
 
@@ -16,10 +15,6 @@ import pytest
 from reviewlake.session import build_session
 
 
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def scratch() -> Path:
     return Path(tempfile.mkdtemp(prefix="reviewlake-tests-"))

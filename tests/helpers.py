@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 from pathlib import Path
 
+def data_dir() -> Path:
+    """The folder of the input sets, named by TEST_DATA_DIR."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 TABLES = ("games", "recommendations", "users", "games_metadata")
 
 

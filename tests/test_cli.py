@@ -7,7 +7,7 @@ import pytest
 from reviewlake.__main__ import find_job
 from reviewlake.plans import jobs, loading, quality
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_find_job_by_name():

@@ -230,7 +230,7 @@ def test_quality_report_matches_brute_force(spark):
 
 
 def data_dir_for(folder):
-    from conftest import data_dir
+    from helpers import data_dir
     return str(data_dir() / folder)
 
 
@@ -323,7 +323,7 @@ def test_jobs_give_the_same_rows_when_hot_keys_are_split(spark, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_failed_typed_load_leaves_no_partial_rows(spark, scratch):
+def test_failed_typed_load_keeps_the_last_rows(spark, scratch):
     from reviewlake.plans import core as core_plans
 
     good = spark.createDataFrame([(1, 2, 3), (4, 5, 6)], "user_id bigint, products int, reviews int")
@@ -332,14 +332,42 @@ def test_failed_typed_load_leaves_no_partial_rows(spark, scratch):
     with pytest.raises(Exception):
         load_typed(core_plans.core_users(staging.stage_users(bad)), "work.users_load_check", S.CORE_USERS_DDL)
     left = [tuple(r) for r in spark.table("work.users_load_check").collect()]
-    assert left == []
+    assert sorted(left) == [(1, 2, 3), (4, 5, 6)]
 
 
-def test_failed_staging_leaves_no_partial_table(spark, scratch):
+def test_failed_staging_keeps_the_last_table(spark, scratch):
     good = write_inputs(spark, scratch, users=[(1, 2, 3)])
     jobs.stage_users_job(spark, good).collect()
     bad = write_inputs(spark, scratch, users=[(1, 2, 3), (2, None, 1)])
     with pytest.raises(Exception):
         jobs.stage_users_job(spark, bad)
-    assert not spark.catalog.tableExists(S.STG_USERS) or spark.table(S.STG_USERS).count() == 0
+    assert [tuple(r) for r in spark.table(S.STG_USERS).collect()] == [(1, 2, 3)]
     assert [tuple(r) for r in jobs.stage_users_job(spark, good).collect()] == [(1, 2, 3)]
+
+
+def test_jobs_that_share_a_table_run_at_the_same_time(spark, scratch):
+    folders = {n: write_inputs(spark, scratch, games=[game(i, "Alpha", 2.0, 90) for i in range(n)], users=[(n, 1, 1)])
+               for n in range(1, 5)}
+    tasks = [lambda n=n, job=job: (n, job(spark, folders[n]).count())
+             for n in folders for job in (jobs.stage_games_job, jobs.stage_games_strict_job)]
+    assert all(n == rows for n, rows in jobs.run_concurrently(tasks))
+    assert spark.table(S.STG_GAMES).count() in folders
+
+
+def test_rows_with_null_keys_spread_over_partitions(spark, monkeypatch):
+    from reviewlake.operators import joins
+
+    big = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, null, id % 500) as k")
+    small = spark.range(400).selectExpr("id as k", "id * 2 as v")
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = joins.skew_safe_join(big, small, "k", "left")
+        sizes = [r[0] for r in out.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert max(sizes) < 2 * 40_000 / 8
+        assert_same_rows(out.select("id", "k", "v").collect(), big.join(small, "k", "left").select("id", "k", "v").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

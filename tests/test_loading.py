@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import schemas as S
@@ -130,3 +131,25 @@ def test_view_reflects_new_rows_of_its_table(spark, scratch):
     append_table(extra, S.STG_REVIEWS)
     again = sorted(tuple(r) for r in spark.table(S.VIEW_AVG_HOURS).collect())
     assert again == [(1, 3.0), (2, None)]
+
+
+def test_a_bad_number_in_an_appended_file_fails_the_job(spark, scratch):
+    folder = _path(scratch, "bad-upload")
+    spark.createDataFrame([("1", "2", "3"), ("1", "x", "3")], "user_id string, products string, reviews string").coalesce(
+        1).write.option("header", True).csv(folder)
+    with pytest.raises(Exception):
+        loading.append_csv_file(spark, folder, "work.bad_upload", S.RAW_USERS_SCHEMA)
+    assert not spark.catalog.tableExists("work.bad_upload")
+
+
+def test_json_lines_keep_their_values_and_fail_on_a_malformed_line(spark, scratch):
+    from reviewlake.sources.files import read_jsonl
+
+    folder = _path(scratch, "jsonl")
+    lines = ['{"app_id": 1, "description": "a \\"b\\"", "tags": ["x", null]}', '{"tags": [], "app_id": 2}']
+    spark.createDataFrame([(x,) for x in lines], "line string").write.text(folder)
+    got = sorted((r.app_id, r.description, r.tags) for r in read_jsonl(spark, folder).collect())
+    assert got == [(1, 'a "b"', ["x", None]), (2, None, [])]
+    spark.createDataFrame([('{"app_id": 3, ',)], "line string").write.mode("append").text(folder)
+    with pytest.raises(Exception):
+        read_jsonl(spark, folder).collect()

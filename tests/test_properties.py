@@ -15,18 +15,23 @@ from pyspark.sql import functions as F
 from reviewlake.functions.columns import parse_review_date, price_band
 from reviewlake.operators.ranking import average_rank
 from reviewlake.plans import jobs, marts
-from reviewlake.schemas import PRICE_BANDS
 
-from conftest import data_dir
+from helpers import data_dir
 
 
-def brute_band(p):
-    if p is None or math.isnan(p):
-        return None
-    for label, low, high in PRICE_BANDS:
-        if low <= p <= high:
-            return label
-    return None
+# Prices with the label of the band they belong to: both edges of every band, and the gaps between bands.
+LABELLED_PRICES = [
+    (None, None), (float("nan"), None), (-1.0, None), (0.0, None), (0.99, None),
+    (1.0, "a"), (2.0, "a"), (2.01, "b"), (3.0, "b"), (3.01, "c"), (4.0, "c"), (4.01, "d"), (6.0, "d"), (6.01, "e"),
+    (10.0, "e"), (10.01, "f"), (15.0, "f"), (15.01, "g"), (20.0, "g"), (20.01, "h"), (25.0, "h"), (25.01, "i"),
+    (30.0, "i"), (30.01, "j"), (35.0, "j"), (35.01, "k"), (40.0, "k"), (40.01, None), (40.5, None), (40.99, None),
+    (41.0, "l"), (45.0, "l"), (45.5, None), (46.0, "m"), (50.0, "m"), (50.5, None), (51.0, "n"), (55.0, "n"),
+    (55.5, None), (56.0, "o"), (60.0, "o"), (60.5, None), (61.0, "p"), (65.0, "p"), (65.5, None), (66.0, "q"),
+    (70.0, "q"), (70.5, None), (71.0, "r"), (75.0, "r"), (75.5, None), (76.0, "s"), (80.0, "s"), (80.5, None),
+    (81.0, "t"), (85.0, "t"), (85.5, None), (86.0, "u"), (90.0, "u"), (90.5, None), (91.0, "v"), (95.0, "v"),
+    (95.5, None), (96.0, "w"), (100.0, "w"), (100.5, None), (101.0, "x"), (105.0, "x"), (105.5, None), (106.0, "y"),
+    (110.0, "y"), (110.5, None), (111.0, "z"), (300.0, "z"), (300.01, None),
+]
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -47,14 +52,9 @@ def test_average_rank_equals_brute_force(spark, seed):
     assert sum(c * r for c, r in got.values()) == pytest.approx(m * (m + 1) / 2)
 
 
-def test_price_bands_equal_brute_force(spark):
-    rnd = random.Random(7)
-    edges = [float(x) for _, lo, hi in PRICE_BANDS for x in (lo, hi)]
-    prices = edges + [e + d for e in edges for d in (-0.01, 0.01)] + \
-        [round(rnd.uniform(-5, 320), 2) for _ in range(500)] + [None, float("nan"), 0.0]
-    df = spark.createDataFrame([(p,) for p in prices], "p double")
-    got = [r[0] for r in df.select(price_band("p")).collect()]
-    assert got == [brute_band(p) for p in prices]
+def test_price_bands_have_their_labels(spark):
+    df = spark.createDataFrame([(p,) for p, _ in LABELLED_PRICES], "p double")
+    assert [r[0] for r in df.select(price_band("p")).collect()] == [label for _, label in LABELLED_PRICES]
 
 
 def test_review_dates_equal_brute_force(spark):

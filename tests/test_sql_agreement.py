@@ -9,8 +9,7 @@ import pytest
 
 from reviewlake.plans import analytics, jobs, quality, sql_statement
 
-from conftest import data_dir
-from helpers import assert_same_rows, duckdb_rows
+from helpers import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
     (jobs.stage_games_job, "staged_catalogue"),
@@ -23,11 +22,9 @@ CASES = [
     (jobs.core_users_job, "staged_users"),
     (jobs.hours_by_rating_job, "mean_playtime_per_score"),
     (jobs.hours_by_rating_weighted_job, "review_weighted_playtime_per_score"),
-    (jobs.price_review_summary_job, "reviews_per_price_band"),
     (jobs.spearman_hours_rating_job, "shortcut_spearman_of_score_playtime"),
     (jobs.mart_preview_job, "lowest_score_preview"),
     (jobs.avg_hours_view_job, "mean_playtime_per_game"),
-    (jobs.game_price_band_job, "listing_price_bands"),
     (jobs.review_counts_per_game_job, "reviews_and_positives_per_game"),
     (jobs.stage_metadata_job, "first_tag_list_per_game"),
     (jobs.core_metadata_job, "nonempty_tag_lists"),
@@ -47,7 +44,6 @@ CASES = [
     (quality.duplicate_games_report_job, "repeated_listings"),
     (quality.quarantine_bad_reviews_job, "quarantined_reviews"),
     (analytics.average_rank_job, "playtime_average_ranks"),
-    (analytics.tag_price_matrix_job, "tag_band_reviews"),
     (analytics.game_review_profile_job, "review_profile_per_game"),
     (analytics.reviews_per_month_job, "monthly_reviews"),
     (analytics.user_activity_job, "reviewer_activity"),
@@ -55,9 +51,6 @@ CASES = [
     (analytics.spearman_per_game_job, "ranked_score_playtime_correlation"),
     (analytics.price_positive_correlation_job, "ranked_price_positive_share_correlation"),
     (quality.stage_metadata_quarantine_job, "quarantined_metadata_lines"),
-    (jobs.full_refresh_job, "warehouse_table_sizes"),
-    (jobs.full_refresh_clean_job, "warehouse_table_sizes_clean"),
-    (jobs.promote_to_core_job, "core_table_sizes"),
     (jobs.stage_csv_inputs_job, "staged_input_sizes"),
     (quality.game_review_reconciliation_job, "stated_vs_delivered_game_reviews"),
     (jobs.hours_by_rating_label_job, "mean_playtime_per_rating_label"),

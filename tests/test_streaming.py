@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from reviewlake import schemas as S
 from reviewlake.plans import marts, staging
 from reviewlake.streaming import metadata as stream_md
 from reviewlake.streaming import reviews as stream_rv
@@ -110,3 +111,25 @@ def test_stream_daily_counts_ignore_session_time_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {"2020-01-01": 1, "2020-01-02": 1}
+
+
+def test_daily_counts_equal_a_replay_of_the_batches(spark, scratch):
+    import datetime as dt
+    import random
+    import uuid
+
+    from reviewlake.streaming import reviews as stream_rv
+
+    rnd, source = random.Random(5), str(scratch / f"daily-{uuid.uuid4().hex}")
+    table, newest, expected = f"work.daily_{uuid.uuid4().hex[:8]}", None, {}
+    for delivery in range(3):
+        start = dt.date(2022, 1, 1) + dt.timedelta(days=60 * delivery)
+        days = [start + dt.timedelta(days=rnd.randint(-70, 59)) for _ in range(300)]
+        rows = [(1, 0, 0, d.isoformat(), "true", 1.0, 1, delivery * 1000 + i) for i, d in enumerate(days)]
+        spark.createDataFrame(rows, S.RAW_REVIEWS_SCHEMA).repartition(2).write.mode("append").parquet(source)
+        stream_rv.stream_daily_reviews(spark, source, source + "-checkpoint", table).awaitTermination()
+        for d in days:
+            if newest is None or d + dt.timedelta(days=1) > newest - dt.timedelta(days=30):
+                expected[d] = expected.get(d, 0) + 1
+        newest = max([*days, newest or days[0]])
+    assert {r.day: r.reviews for r in spark.table(table).collect()} == expected
