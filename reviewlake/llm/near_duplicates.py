@@ -11,8 +11,10 @@ banded too.  Then:
    groups.  Each is compared with one leader per group, which joins the members
    of large families in work linear in the group.
 3. Members of a group that are still apart are compared with each other in
-   blocks of sketches.  Only pairs whose collision-corrected similarity estimate
-   leaves room for a link leave the block.
+   blocks.  The collision-corrected similarity estimate of their sketches rules
+   out most pairs, 16-bit prints of all shingles nearly all others that do not
+   link.  Prints can only overstate what two documents share, so no link is lost,
+   and a large family of merely related documents does not leave as pairs.
 4. Each such pair is confirmed on the full shingle sets of its texts.
 
 A pair at exactly 75 % similarity shares no band in about 5 of a million cases.
@@ -39,7 +41,7 @@ BLOCK_DOCS = 256
 _MANTISSA_BITS = 10
 _EMPTY = 0xFFFF
 
-SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers array<bigint>"
+SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers array<bigint>, prints binary"
 
 
 def _distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +106,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part.column("doc_id").cast(pa.int64()), pa.array(np.diff(ends)),
                 pa.array(digest[0].view(np.int64)), pa.array(digest[1].view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * width, pa.int32()),
-                                         pa.array(packed.reshape(-1)))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "registers"])
+                                         pa.array(packed.reshape(-1))),
+                pa.BinaryArray.from_buffers(pa.binary(), count, [
+                    None, pa.py_buffer((ends * 2).astype(np.int32)), pa.py_buffer(values.astype(np.uint16))])],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "prints"])
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Set size, set digest and HyperMinHash registers (four to a long) of every document."""
+    """Set size, set digest, HyperMinHash registers (four to a long) and 16-bit shingle prints of every document."""
     return docs.select("doc_id", "text").mapInArrow(_sketches, SKETCH_SCHEMA)
 
 
@@ -158,6 +162,11 @@ def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         packed = block.column("registers").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         flat = np.ascontiguousarray(packed).view(np.uint16)
         diagonal = block.column("block_a")[0].as_py() == block.column("block_b")[0].as_py()
+        prints = block.column("prints").combine_chunks()
+        print_bytes = np.frombuffer(prints.buffers()[1], np.int32)[prints.offset:prints.offset + len(ids) + 1]
+        flat_prints = np.frombuffer(prints.buffers()[2], np.uint16)[print_bytes[0] // 2:print_bytes[-1] // 2]
+        own_prints = (print_bytes - print_bytes[0]) // 2
+        held_by = np.zeros(1 << 16, bool)
         first = np.arange(len(ids)) if diagonal else np.flatnonzero(side == 0)
         second = np.arange(len(ids)) if diagonal else np.flatnonzero(side == 1)
         found = [np.zeros((0, 2), np.int64)]
@@ -168,6 +177,13 @@ def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 j = j[_may_link(flat[i], flat[j], size[i], size[j])]
             if len(j):  # report a pair only in the first band that holds both
                 j = j[(packed[i, :BANDS] == packed[j, :BANDS]).argmax(axis=1) == band]
+            if len(j):
+                own = flat_prints[own_prints[i]:own_prints[i + 1]]
+                held_by[own] = True
+                most = np.minimum(np.add.reduceat(held_by[flat_prints], own_prints[:-1], dtype=np.int64)[j], size[i])
+                held_by[own] = False
+                j = j[100 * most >= SIMILARITY_PERCENT * (size[i] + size[j] - most)]
+            if len(j):
                 found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])], axis=1))
         pairs = np.concatenate(found)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -198,7 +214,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     four words is one shingle.  Rows with a null id are their own component (null).
     Extra columns are ignored.  An empty table gives an empty result.
     """
-    sketches = materialize(sketch(docs))
+    sketches = materialize(sketch(docs).drop("prints"))
     real = sketches.filter("n_shingles > 0 and doc_id is not null")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = materialize(real.groupBy(same_set).agg(
@@ -209,7 +225,6 @@ def link_similar(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = materialize(lookup(bands, shared.withColumn("shared", F.lit(True)), ["band", "key"], "doc_id")
                           .filter("shared").select("band", "key", "doc_id"))
-    sizes = classes.select(F.col("rep").alias("doc_id"), "n_shingles", "registers")
     wanted = members.select("doc_id").distinct()
     texts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
@@ -233,8 +248,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
              .select("band", "key", "doc_id", "component", F.least("own", "other").alias("block_a"),
                      F.greatest("own", "other").alias("block_b"), (F.col("own") > F.col("other")).cast("int").alias("side")))
     blocks = ["band", "key", "block_a", "block_b"]
-    rest = (dealt.join(sizes, "doc_id").repartition(*blocks).sortWithinPartitions(*blocks)
-            .select(*blocks, "side", "doc_id", "component", "n_shingles", "registers")
+    rest = (dealt.join(sketch(texts), "doc_id").repartition(*blocks).sortWithinPartitions(*blocks)
+            .select(*blocks, "side", "doc_id", "component", "n_shingles", "registers", "prints")
             .mapInArrow(_pairs_in_blocks, "a bigint, b bigint").distinct().join(near_leader, ["a", "b"], "left_anti"))
     components = connected_components(links.union(confirm(rest, texts)))
 
