@@ -12,16 +12,18 @@ bucket, and at most about ``trusted_docs`` document ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm.frames import SPACE_PATTERN, read_table, words
+from reviewlake.llm.frames import SPACE_PATTERN, read_table
 from reviewlake.session import materialize
 
 BUCKETS = 1 << 14
 TRUSTED_DOCS = 20_000
 THRESHOLD = -0.2
-PRIOR_WEIGHT = 20_000.0
+PRIOR_COUNT = 20.0
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -39,30 +41,39 @@ def _windows(array: Column) -> Column:
     return F.transform(runs, lambda run: F.xxhash64(run))
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _covered(windows: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
     Sorting (hash, position) puts equal windows side by side; a repeated window
     then covers the words up to the next repeated one, five at most.
     """
-    placed = F.array_sort(F.arrays_zip(windows.alias("h"), F.sequence(F.lit(1), F.size(windows)).alias("p")))
-    twins = F.zip_with(placed, _shifted(placed, 1),
-                       lambda a, b: F.when(a["h"] == b["h"], F.array(a["p"], b["p"])))
-    starts = F.array_sort(F.array_distinct(F.flatten(F.filter(twins, lambda t: t.isNotNull()))))
-    gaps = F.zip_with(starts, _shifted(starts, 1), lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
+    placed = F.sort_array(F.arrays_zip(windows.alias("h"), F.sequence(F.lit(1), F.size(windows)).alias("p")))
+    twins = _bind(placed, lambda x: F.zip_with(
+        x, _shifted(x, 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["p"], b["p"]))))
+    starts = F.sort_array(F.array_distinct(F.flatten(F.filter(twins, lambda t: t.isNotNull()))))
+    gaps = _bind(starts, lambda x: F.zip_with(
+        x, _shifted(x, 1), lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW))))
     return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Add the word, symbol and repetition counts of ``text`` and ``base_failed``; null text has no words."""
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    out = docs.select("doc_id", "text", words(F.col("text")).alias("_words"), lines.alias("_lines"))
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    out = docs.select(
+        "doc_id", F.trim(F.regexp_replace(text, SPACE_PATTERN, " ")).alias("_spaced"), lines.alias("_lines"),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"))
     out = out.select(
-        "doc_id", F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, "")).cast("long").alias("word_chars"),
-        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _windows(F.col("_words")).alias("_windows"))
+        "doc_id", "n_symbols", F.array_remove(F.split("_spaced", " "), "").alias("_words"),
+        F.char_length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
+    out = out.select("doc_id", F.size("_words").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
+                     _windows(F.col("_words")).alias("_windows"))
     repeated = F.size(F.array_distinct("_windows")) < F.size("_windows")
     out = out.withColumn("n_repeat_words", F.when(repeated, _covered(F.col("_windows"))).otherwise(F.lit(0)).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -94,8 +105,9 @@ def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCS) -> DataFrame:
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``(bucket, weight)``: ln of trusted over corpus probability, for buckets that the corpus uses.
 
-    The trusted counts are smoothed towards the corpus distribution with the
-    weight of ``PRIOR_WEIGHT`` n-grams, so without trusted text all weights are 0.
+    Both distributions are smoothed by ``PRIOR_COUNT`` trusted-sized counts in every
+    bucket, so a bucket with little evidence weighs next to nothing and without
+    trusted text all weights are 0.
     """
     # At most about TRUSTED_DOCS ids (see trusted_ids): small enough to broadcast.
     marked = docs.select("doc_id", "text").join(
@@ -105,9 +117,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     counts = materialize(both.filter("bucket is not null").groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")))
     total, good = counts.agg(F.sum("n"), F.sum("good")).first()
-    corpus = F.col("n") / F.lit(float(total or 1))
-    smoothed = (F.col("good") + PRIOR_WEIGHT * corpus) / F.lit(float(good or 0) + PRIOR_WEIGHT)
-    return counts.select("bucket", F.ln(smoothed / corpus).alias("weight"))
+    expected = F.col("n") * F.lit(float(good or 0) / float(total or 1))
+    return counts.select("bucket", F.ln((F.col("good") + PRIOR_COUNT) / (expected + PRIOR_COUNT)).alias("weight"))
 
 
 def likelihood_ratio(docs: DataFrame, weights: DataFrame, buckets: int = BUCKETS) -> DataFrame:
