@@ -20,7 +20,7 @@ from reviewlake.session import materialize
 WINDOW = 8
 MIN_TOKENS = 5
 MIN_COVERAGE = 0.5
-MIN_CONSISTENCY = 0.8
+MIN_CONSISTENCY = 0.9
 MAX_BROADCAST_WINDOWS = 200_000
 
 # Private-use characters stand for the placeholder types.
@@ -42,24 +42,27 @@ def _tokens(text: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, length: int) -> DataFrame:
-    """One row per window of ``length`` tokens of ``text``: its template hash, first template token and first value."""
+    """One row per window of ``length`` tokens of ``text``: its template hash and the type and value of its first and last token."""
     others = [c for c in texts.columns if c != "text"]
     template = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", _UNIT, UNIT), _NAME, NAME), _NUMBER, NUMBER)
     arrays = texts.select(*others, _tokens(F.col("text")).alias("_raw"), _tokens(F.lower(template)).alias("_t"))
     count = F.greatest(F.size("_t") - (length - 1), F.lit(0))
     parts = [F.slice("_t", i + 1, count).alias(f"t{i}") for i in range(length)]
-    rows = arrays.select(*others, F.explode(F.arrays_zip(F.slice("_raw", 1, count).alias("value"), *parts)).alias("w"))
+    rows = arrays.select(*others, F.explode(F.arrays_zip(
+        F.slice("_raw", 1, count).alias("first"), F.slice("_raw", length, count).alias("last"), *parts)).alias("w"))
     slots = sum((F.col(f"w.t{i}").isin(NAME, NUMBER, UNIT).cast("int") for i in range(length)), F.lit(0))
     return rows.select(*others, F.xxhash64(*[f"w.t{i}" for i in range(length)]).alias("window"),
-                       F.col("w.t0").alias("kind"), F.col("w.value").alias("value"), slots.alias("slots"))
+                       F.col("w.t0").alias("first_kind"), F.col("w.first").alias("first"),
+                       F.col(f"w.t{length - 1}").alias("last_kind"), F.col("w.last").alias("last"), slots.alias("slots"))
 
 
 def _item_windows(items: DataFrame, length: int) -> DataFrame:
     """Distinct windows of each item that hold at least as many words as slots, with the item's number of them."""
     own = (template_windows(items, length).filter(F.col("slots") * 2 <= length)
-           .groupBy("item_id", "window").agg(F.min(F.struct("value", "kind")).alias("first")))
+           .groupBy("item_id", "window").agg(F.min(F.struct("first", "last")).alias("values")))
     totals = own.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
-    return own.join(totals, "item_id").select("item_id", "window", "item_windows", F.col("first.value").alias("item_value"))
+    return own.join(totals, "item_id").select("item_id", "window", "item_windows",
+                                              F.col("values.first").alias("item_first"), F.col("values.last").alias("item_last"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -79,8 +82,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         table = F.broadcast(windows) if windows.count() <= MAX_BROADCAST_WINDOWS else windows
         hits = template_windows(docs.select("doc_id", "text"), length).join(table, "window")
         found = hits if found is None else found.unionByName(hits)
-    slot = F.col("kind").isin(NAME, NUMBER, UNIT)
-    pairs = found.groupBy("doc_id", "item_id").agg(
+    # First and last tokens of the windows together pass over the whole item.
+    ends = [F.struct(F.col(f"{end}_kind").isin(NAME, NUMBER, UNIT).alias("slot"), F.col(f"item_{end}").alias("item_value"),
+                     F.col(end).alias("value")) for end in ("first", "last")]
+    slot = F.col("slot")
+    pairs = found.select("doc_id", "item_id", "window", "item_windows", F.inline(F.array(*ends))).groupBy("doc_id", "item_id").agg(
         F.count_distinct("window").alias("matched"), F.max("item_windows").alias("item_windows"),
         F.count_distinct(F.when(slot, F.col("item_value"))).alias("values"),
         F.count_distinct(F.when(slot, F.xxhash64("item_value", "value"))).alias("value_pairs"))
