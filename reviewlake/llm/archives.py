@@ -32,6 +32,7 @@ _ID = "urn:page:"
 _START = re.compile(rb"\x1f\x8b\x08|(?:(?<=\n)|\A)WARC/")
 _VERSION = re.compile(rb"WARC/\d\.\d+\r?\n")
 _ROWS = 2_000
+_CHUNK = 1 << 16
 
 
 def base32_sha1(text: Column) -> Column:
@@ -42,8 +43,9 @@ def base32_sha1(text: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
-    """Write one record per row of ``pages(page_id, url, html)`` to files of about ``ARCHIVE_BYTES`` under ``path``.
+    """Write one record per row of ``pages(page_id, url, html)`` to gzip files under ``path``.
 
+    A file holds about ``ARCHIVE_BYTES`` of records before compression.
     Null html is an empty payload.  Of equal payloads the smallest ``page_id`` is the
     response, the others refer to it.
     """
@@ -63,10 +65,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         F.when(F.col("again"), F.concat(F.lit(f"\r\nWARC-Refers-To: <{_ID}"), F.col("first"), F.lit(
             ">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length("block"), F.lit("\r\n\r\n"))
-    size = pages.agg(F.sum(F.octet_length("html") + 500)).first()[0] or 0
-    (rows.withColumn("block", block).select(F.concat(head, F.col("block")).alias("value"), "page_id")
-     .repartition(max(1, -(-size // ARCHIVE_BYTES)), F.xxhash64("page_id", "value")).select("value")
-     .write.option("lineSep", "\r\n\r\n").text(path))
+    count, size = pages.agg(F.count(F.lit(1)), F.sum(F.octet_length("html"))).first()
+    per_file = max(1, ARCHIVE_BYTES * count // (500 * count + (size or 0) + 1))
+    (rows.withColumn("block", block).select(F.concat(head, F.col("block")).alias("value"))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path))
 
 
 class Entry(NamedTuple):
@@ -116,14 +118,17 @@ def _record_at(data: bytes, at: int) -> Entry | str:
                  digest or None, int(stated) if stated.isdigit() else len(payload), payload)
 
 
-def _member_at(data: bytes, at: int) -> tuple[bytes, int] | str:
-    """The content of the gzip member at ``at`` and the offset behind it, or why it is damaged."""
-    inflater = zlib.decompressobj(31)
+def _member_at(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``at``, the offset behind it, and what is wrong with it, if anything."""
+    inflater, parts = zlib.decompressobj(31), []
     try:
-        content = inflater.decompress(memoryview(data)[at:])
+        while at < len(data) and not inflater.eof:
+            parts.append(inflater.decompress(data[at:at + _CHUNK]))
+            at += _CHUNK
     except zlib.error as error:
-        return f"damaged member: {error}"
-    return (content, len(data) - len(inflater.unused_data)) if inflater.eof else "member is cut off"
+        return b"".join(parts), at, f"damaged member: {error}"
+    end = min(at, len(data)) - len(inflater.unused_data)
+    return b"".join(parts), end, "" if inflater.eof else "member is cut off"
 
 
 def salvage(data: bytes) -> Iterator[Entry]:
@@ -132,13 +137,14 @@ def salvage(data: bytes) -> Iterator[Entry]:
     while at < len(data):
         found: list[Entry] = []
         if data.startswith(b"\x1f\x8b\x08", at):
-            member = _member_at(data, at)
-            if not isinstance(member, str):
-                inner = list(salvage(member[0]))
-                if any(e.kind != "gap" for e in inner):
-                    found, after = [e._replace(offset=at, length=member[1] - at) for e in inner], member[1]
-                member = "member holds no record"
-            problem = member
+            content, after, problem = _member_at(data, at)
+            inner = [e._replace(offset=at, length=after - at) for e in salvage(content)]
+            if problem:  # of a damaged member only records with a matching digest are sure
+                yield from (e for e in inner if e.kind not in ("gap", "revisit") and e.digest)
+            elif any(e.kind != "gap" for e in inner):
+                found = inner
+            else:
+                problem = "member holds no record"
         else:
             record = _record_at(data, at)
             if isinstance(record, Entry):
