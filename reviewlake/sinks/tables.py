@@ -67,6 +67,7 @@ def _point_table(spark: SparkSession, name: str, ddl: str, location: str) -> Non
                 if spark.catalog.tableExists(name):
                     if spark.table(name).schema.simpleString() == wanted.simpleString() and "varchar" not in ddl.lower():
                         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                        spark.catalog.refreshTable(name)  # the session may still hold the old file list
                         return
                     spark.sql(f"DROP TABLE IF EXISTS {name}")
                 spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")

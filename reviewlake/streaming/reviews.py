@@ -116,7 +116,8 @@ def stream_daily_reviews(spark: SparkSession, source_dir: str, checkpoint: str,
     # Event time is the review day as an instant at its UTC midnight, so day
     # windows and the day written out do not depend on the session time zone.
     day_number = F.unix_date(F.to_date(parse_review_date("date")))
-    dated = (reviews.select(F.timestamp_seconds(day_number * 86400).alias("event_time"))
+    # Dates with stray spaces are junk that can lie years ahead; one would move the watermark past all good rows.
+    dated = (reviews.filter(F.col("date") == F.trim("date")).select(F.timestamp_seconds(day_number * 86400).alias("event_time"))
              .filter(F.col("event_time").isNotNull())
              .withWatermark("event_time", lateness))
     window_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
@@ -126,8 +127,11 @@ def stream_daily_reviews(spark: SparkSession, source_dir: str, checkpoint: str,
     ensure_table(spark, table, DAILY_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read twice below
+        batch.sparkSession.catalog.refreshTable(table)
         others = batch.sparkSession.table(table).join(batch.select("day"), "day", "left_anti")
         refresh_table(others.unionByName(batch), table)
+        batch.unpersist()
 
     writer = (daily.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
