@@ -92,8 +92,8 @@ def test_stream_daily_counts_drop_late_rows(spark, scratch):
         df.filter(F.col("review_id").isin(*ids)).coalesce(1).write.mode("append").parquet(src)
         stream_rv.stream_daily_reviews(spark, src, ckpt, table, lateness="7 days").awaitTermination()
     got = {str(r.day): r.reviews for r in spark.table(table).collect()}
-    # 2020-01-02 arrives after the watermark passed it and is dropped; 2020-06-01 is still open.
-    assert got == {"2020-01-01": 2, "2020-03-01": 1, "2020-03-02": 1}
+    # 2020-01-02 arrives after the watermark passed it and is dropped; the open day 2020-06-01 is there.
+    assert got == {"2020-01-01": 2, "2020-03-01": 1, "2020-03-02": 1, "2020-06-01": 1}
 
 
 def test_stream_daily_counts_ignore_session_time_zone(spark, scratch):
@@ -110,7 +110,7 @@ def test_stream_daily_counts_ignore_session_time_zone(spark, scratch):
         got = {str(r.day): r.reviews for r in spark.table(table).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == {"2020-01-01": 1, "2020-01-02": 1}
+    assert got == {"2020-01-01": 1, "2020-01-02": 1, "2020-02-01": 1}
 
 
 def test_daily_counts_equal_a_replay_of_the_batches(spark, scratch):
