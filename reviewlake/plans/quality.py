@@ -19,6 +19,7 @@ from reviewlake.functions.columns import is_valid_iso_date, parse_flag, parse_re
 from reviewlake.operators import cleaning
 from reviewlake.operators.joins import skew_safe_join
 from reviewlake.plans import staging
+from reviewlake.session import materialize
 from reviewlake.sinks.tables import refresh_split, refresh_table
 from reviewlake.sources.inputs import read_games, read_metadata_lines, read_reviews, read_users
 
@@ -63,11 +64,19 @@ def clean_table_job(spark: SparkSession, input_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def orphan_reviews(reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """Per review ``app_id`` missing from the catalogue: rows and distinct review ids."""
-    per_game = reviews.groupBy("app_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("review_id").alias("reviews"))
-    return per_game.join(games.select("app_id").distinct(), "app_id", "left_anti")
+    """Per review ``app_id`` missing from the catalogue: rows and distinct review ids.
+
+    The missing ids are found from row counts per game, so only the reviews of
+    those games are shuffled for the distinct count.
+    """
+    counts = materialize(reviews.groupBy("app_id").agg(F.count(F.lit(1)).alias("_rows")))
+    missing = counts.join(games.select("app_id").distinct(), "app_id", "left_anti")
+    ids = reviews.select("app_id", "review_id")
+    found = skew_safe_join(ids, missing.select("app_id"), "app_id", "left_semi", key_counts=counts)
+    # A review without a game id matches no catalogue row, and no join key either.
+    return (found.unionByName(ids.filter(F.col("app_id").isNull()))
+            .groupBy("app_id").agg(F.count(F.lit(1)).alias("rows"),
+                                   F.count_distinct("review_id").alias("reviews")))
 
 
 def game_review_reconciliation(games: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -155,13 +164,12 @@ def metadata_coverage(games: DataFrame, staged_metadata: DataFrame) -> DataFrame
 
 
 def _column_profile(df: DataFrame, table: str, invalid: dict[str, F.Column]) -> DataFrame:
-    """Per-column counts of one table in a single aggregation pass, then unpivoted.
+    """Per-column counts of one table, then unpivoted.
 
-    Distinct rows are counted as distinct structs of all columns; Spark plans
-    that as a grouping on the row first, so the count spreads over all tasks.
+    Distinct rows are counted on their own: the column counters then combine to
+    one row per task, and no row carries them through the shuffle.
     """
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_rows")]
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for field in df.schema.fields:
         c = F.col(field.name)
         aggs.append(F.count_if(c.isNull()).alias(f"nulls__{field.name}"))
@@ -169,7 +177,9 @@ def _column_profile(df: DataFrame, table: str, invalid: dict[str, F.Column]) ->
             aggs.append(F.count_if(F.isnan(c)).alias(f"nans__{field.name}"))
         if field.name in invalid:
             aggs.append(F.count_if(c.isNotNull() & ~invalid[field.name]).alias(f"invalid__{field.name}"))
-    profile = df.agg(*aggs)
+    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    profile = df.agg(*aggs).unionByName(distinct_rows, allowMissingColumns=True)
+    profile = profile.agg(*[F.max(c).alias(c) for c in profile.columns])
     entries = []
     for field in df.schema.fields:
         name = field.name

@@ -24,7 +24,6 @@ from reviewlake.functions.columns import (nan_to_null, null_if_token, parse_flag
                                           parse_review_date, strict_int, strict_long)
 from reviewlake.operators.cleaning import clean_reviews, drop_duplicate_rows, exclude_titles, reviews_of_kept_games
 from reviewlake.operators.dedup import first_per_key
-from reviewlake.operators.joins import skew_safe_join
 from reviewlake.session import materialize
 
 _GAME_TEXT = ("title", "date_release", "rating")
@@ -155,13 +154,14 @@ def metadata_with_quarantine(lines: DataFrame, order: str = "line_no") -> tuple[
     already came earlier).  ``staged`` equals :func:`stage_metadata` over the
     usable lines.
     """
-    # Parsed once; both outputs and the hot-key count read the stored result.
-    parsed = materialize(md.with_parsed_records(lines.select(order, "line"), "line"))
+    parsed = parse_metadata(lines, order)
     usable = parsed.filter(F.col("status") == md.OK)
-    firsts = usable.groupBy("app_id").agg(F.min(order).alias("_first"))
-    flagged = (skew_safe_join(parsed, firsts, "app_id", "left", spread_by=[order])
-               .withColumn("reason", F.when(F.col("status") != md.OK, F.col("status"))
-                           .when(F.col(order) != F.col("_first"), F.lit("repeated_id"))))
-    staged = flagged.filter(F.col("reason").isNull()).select("app_id", "tags")
-    quarantined = flagged.filter(F.col("reason").isNotNull()).select(order, "line", "reason")
-    return staged, quarantined
+    # One row per game, stored for both outputs.
+    firsts = materialize(usable.groupBy("app_id").agg(
+        F.min(order).alias(order), F.min_by("tags", order).alias("tags")))
+    unusable = parsed.filter(F.col("status") != md.OK).select(order, "line", F.col("status").alias("reason"))
+    # The line order is part of the join key, so a game with many records spreads over all tasks.
+    repeated = (usable.select("app_id", order, "line")
+                .join(firsts.select("app_id", order), ["app_id", order], "left_anti")
+                .select(order, "line", F.lit("repeated_id").alias("reason")))
+    return firsts.select("app_id", "tags"), unusable.unionByName(repeated)

@@ -371,3 +371,29 @@ def test_rows_with_null_keys_spread_over_partitions(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_orphan_reviews_with_repeats_and_without_a_game_id(spark, monkeypatch):
+    from reviewlake.operators import joins
+    from reviewlake.plans import quality
+
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 2)
+    reviews = spark.createDataFrame([(1, 10), (2, 11), (2, 11), (2, 12), (2, None), (None, 13), (None, 13)],
+                                    "app_id bigint, review_id bigint")
+    games = spark.createDataFrame([(1,), (1,), (None,)], "app_id bigint")
+    got = {tuple(r) for r in quality.orphan_reviews(reviews, games).collect()}
+    assert got == {(2, 4, 2), (None, 2, 1)}
+
+
+def test_tag_price_matrix_counts_each_game_once_per_tag_and_band(spark):
+    from reviewlake.plans import analytics
+
+    metadata = spark.createDataFrame([(1, ["a", "b", "a", None]), (2, ["a"]), (3, ["c"])], "app_id bigint, tags array<string>")
+    games = spark.createDataFrame([(1, 0.0), (1, 0.0), (1, 7.0), (2, 0.0)], "app_id bigint, price_final double")
+    reviews = spark.createDataFrame([(1, 10, "true"), (1, 10, "true"), (1, 11, "false")],
+                                    "app_id bigint, review_id bigint, is_recommended string").selectExpr(
+        "*", "'2022-01-01' AS date", "1.0D AS hours", "review_id AS user_id", "0L AS helpful", "0L AS funny")
+    rows = [tuple(r) for r in analytics.tag_price_matrix(metadata, games, reviews).collect()]
+    free, paid = ({r[1] for r in rows if r[0] == "a" and r[2] == n}.pop() for n in (2, 1))
+    assert free != paid
+    assert set(rows) == {("a", free, 2, 2, 1), ("a", paid, 1, 2, 1), ("b", free, 1, 2, 1), ("b", paid, 1, 2, 1)}
