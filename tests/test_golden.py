@@ -59,7 +59,10 @@ def test_coefficient(refreshed):
 
 def test_table_counts(refreshed):
     counts, _ = refreshed
-    assert list(counts) == jobs.FULL_REFRESH_TABLES
+    assert list(counts) == [
+        S.STG_GAMES, S.STG_REVIEWS, S.STG_USERS, S.STG_METADATA,
+        S.CORE_GAMES, S.CORE_REVIEWS, S.CORE_USERS, S.CORE_METADATA,
+        S.MART_HOURS_BY_RATING, S.MART_PRICE_REVIEWS, S.MART_TAGS]
     assert counts[S.STG_GAMES] == 6 and counts[S.MART_TAGS] == 3
 
 
