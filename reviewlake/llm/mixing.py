@@ -99,13 +99,16 @@ def mix(docs: DataFrame) -> DataFrame:
 
     ``taken`` is the document's words times the number of times the mix uses it,
     0 to ``MAX_REPEATS``.  A null text has size 0; null sources form one source.
-    Rows equal in id and text are taken together.
+    Rows equal in id and text are taken together.  Columns of ``docs`` with the
+    names of the added ones are replaced, all others stay.
     """
-    planned = docs.withColumns({"_key": _source_key(F.col("source")), "_place": _place(docs), "size": text_size(F.col("text"))})
-    plan = plan_mix(docs)
-    uses = F.col("copies") + (F.col("_place") < F.col("threshold")).cast("int")
-    return (planned.join(plan.withColumnRenamed("key", "_key"), "_key")
-            .withColumn("taken", F.col("size") * uses).drop("_key", "_place", "copies", "threshold"))
+    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
+    planned = docs.select(*own, _source_key(F.col("source")).alias("_key"), _place(docs).alias("_place"),
+                          text_size(F.col("text")).alias("_size"))
+    plan = plan_mix(docs).select(F.col("key").alias("_key"), F.struct("*").alias("_plan"))
+    uses = F.col("_plan.copies") + (F.col("_place") < F.col("_plan.threshold")).cast("int")
+    return planned.join(plan, "_key").select(*own, F.col("_size").alias("size"), "_plan.source_size", "_plan.target",
+                                             (F.col("_size") * uses).alias("taken"))
 
 
 def mixing_job(spark: SparkSession, input_dir: str) -> DataFrame:
