@@ -75,11 +75,11 @@ def test_document_operators_return_one_row_for_every_document(spark, documents,
     count = docs.count()
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     counts = language_model.count_words(docs)
-    log_probs = language_model.train(language_model.count_triples(docs, counts.vocabulary), steps=2)
+    model = language_model.train(docs, counts, rounds=1)
     assert quality.judge(docs, labels).count() == count
     assert language.predict(docs, language.learn(docs)).count() == count
     assert near_duplicates.link_similar(docs).count() == count
-    assert language_model.score(docs, counts, log_probs).count() == count
+    assert language_model.score(docs, counts, model).count() == count
     assert licenses.find_licenses(docs, licenses.known_digests(spark)).count() == count
     assert mixing.mix(docs).count() == count
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0

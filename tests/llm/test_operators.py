@@ -12,6 +12,7 @@ import random
 import re
 import uuid
 
+import numpy as np
 import pytest
 
 from reviewlake.llm import (archives, decontamination, language, language_model, licenses, mixing, near_duplicates,
@@ -127,18 +128,31 @@ def test_reparameterised_benchmark_items_are_found(spark):
 def test_model_is_a_distribution_and_unigrams_equal_brute_force(spark, docs, rows):
     training = docs.filter("doc_id % 2 = 0")
     counts = language_model.count_words(training, frequent=50)
-    log_probs = language_model.train(language_model.count_triples(training, counts.vocabulary), steps=20)
-    assert abs((10.0 ** log_probs.astype(float)).sum(axis=1) - 1).max() < 1e-3
+    model, size = language_model.train(training, counts), len(counts.vocabulary.counts)
+    for far, near in [(0, 0), (1, size - 1), (size // 2, 3), (counts.vocabulary.boundary, counts.vocabulary.other)]:
+        logs = language_model.log_probabilities(model, counts.vocabulary, np.full(size, far), np.full(size, near), np.arange(size))
+        assert abs((10.0 ** logs).sum() - 1) < 1e-3
     seen = collections.Counter(w for d, t, *_ in rows if d is not None and d % 2 == 0 for w in [*_words(t), None])
     total = sum(seen.values())
     whole = math.log10(total + 0.1 * (len(seen) + 1))
     got = collections.Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3))
-                              for r in language_model.score(docs, counts, log_probs).collect())
+                              for r in language_model.score(docs, counts, model).collect())
     assert got == collections.Counter(
         (d, len(w), sum(seen[x] > 0 for x in w), total, round(sum(math.log10(seen[x] + 0.1) - whole for x in w), 3))
         for d, w in ((d, [*_words(t), None]) for d, t, *_ in rows))
 
 
+def test_model_learns_what_follows_words_beyond_the_most_frequent(spark):
+    rnd = random.Random(9)
+    texts = [(i, " ".join(f"a{n} b{n}" for n in rnd.choices(range(500), k=40))) for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    counts = language_model.count_words(docs)
+    assert len(counts.vocabulary.words) == 1001
+    got = language_model.score(docs, counts, language_model.train(docs, counts)).collect()
+    # Every second word follows from the one before it; unigrams give each a chance of about one in a thousand.
+    assert sum(r.score - r.base_score for r in got) > 0.5 * sum(r.n_tokens for r in got)
+
+
 def test_mix_comes_near_its_targets(spark, rows):
     rnd = random.Random(6)
     many = [(i, _prose(rnd, rnd.randint(0, 40)), None, rnd.choice(["a", "a", "a", "b", "é", None]), None, None) for i in range(3000)]
