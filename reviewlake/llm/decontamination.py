@@ -3,10 +3,9 @@
 A text becomes a sequence of tokens in which numbers, units after a number and
 capitalised words inside a sentence are typed placeholders.  Windows of eight
 template tokens of each benchmark item are hash-joined with those of every
-document.  A document leaks an item when it holds at least half of the item's
-windows and its slots are consistent: wherever the item repeats a value, the
-document repeats its own value in the same places.  An exact copy is the special
-case in which all values agree.
+document.  A document leaks an item when one occurrence in it holds at least half of
+the item's windows and its slots are consistent: wherever the item repeats a value,
+the occurrence repeats its own value in the same places.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from reviewlake.llm.frames import read_table
 from reviewlake.session import materialize
 
 WINDOW = 8
-MIN_TOKENS = 5
+MIN_TOKENS = 5  # shorter templates are too common to prove a leak
+MIN_RUN = 32  # tokens of a literal excerpt
 MIN_COVERAGE = 0.5
 MIN_CONSISTENCY = 0.9
 MAX_BROADCAST_WINDOWS = 200_000
@@ -41,59 +41,81 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(1))
 
 
-def template_windows(texts: DataFrame, length: int) -> DataFrame:
-    """One row per window of ``length`` tokens of ``text``: its template hash and the type and value of its first and last token."""
+def token_windows(texts: DataFrame, length: int) -> DataFrame:
+    """One row per window of ``length`` tokens of ``text``.
+
+    It has the window's position, the hashes of its template and of its tokens, and the
+    type and value of its first and last token.
+    """
     others = [c for c in texts.columns if c != "text"]
     template = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", _UNIT, UNIT), _NAME, NAME), _NUMBER, NUMBER)
-    arrays = texts.select(*others, _tokens(F.col("text")).alias("_raw"), _tokens(F.lower(template)).alias("_t"))
+    arrays = texts.select(*others, _tokens(F.lower("text")).alias("_raw"), _tokens(F.lower(template)).alias("_t"))
     count = F.greatest(F.size("_t") - (length - 1), F.lit(0))
-    parts = [F.slice("_t", i + 1, count).alias(f"t{i}") for i in range(length)]
-    rows = arrays.select(*others, F.explode(F.arrays_zip(
-        F.slice("_raw", 1, count).alias("first"), F.slice("_raw", length, count).alias("last"), *parts)).alias("w"))
+    parts = [F.slice(f"_{kind}", i + 1, count).alias(f"{kind}{i}") for kind in ("t", "raw") for i in range(length)]
+    rows = arrays.select(*others, F.posexplode(F.arrays_zip(*parts)).alias("position", "w"))
     slots = sum((F.col(f"w.t{i}").isin(NAME, NUMBER, UNIT).cast("int") for i in range(length)), F.lit(0))
-    return rows.select(*others, F.xxhash64(*[f"w.t{i}" for i in range(length)]).alias("window"),
-                       F.col("w.t0").alias("first_kind"), F.col("w.first").alias("first"),
-                       F.col(f"w.t{length - 1}").alias("last_kind"), F.col("w.last").alias("last"), slots.alias("slots"))
+    return rows.select(*others, "position", F.xxhash64(*[f"w.t{i}" for i in range(length)]).alias("template"),
+                       F.xxhash64(F.lit("literal"), *[f"w.raw{i}" for i in range(length)]).alias("literal"),
+                       F.col("w.t0").alias("first_kind"), F.col("w.raw0").alias("first"),
+                       F.col(f"w.t{length - 1}").alias("last_kind"), F.col(f"w.raw{length - 1}").alias("last"), slots.alias("slots"))
 
 
 def _item_windows(items: DataFrame, length: int) -> DataFrame:
-    """Distinct windows of each item that hold at least as many words as slots, with the item's number of them."""
-    own = (template_windows(items, length).filter(F.col("slots") * 2 <= length)
-           .groupBy("item_id", "window").agg(F.min(F.struct("first", "last")).alias("values")))
-    totals = own.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
-    return own.join(totals, "item_id").select("item_id", "window", "item_windows",
-                                              F.col("values.first").alias("item_first"), F.col("values.last").alias("item_last"))
+    """The template windows of each item that hold at least as many words as slots.
+
+    ``needed`` is the number of literal windows that prove a copy, ``total`` that of the
+    item's windows of the same sort.  ``sure`` tells whether the window has the same
+    values wherever the item repeats it.
+    """
+    own = materialize(token_windows(items, length))
+    kinds = []
+    for kind, rows in (("template", own.filter(F.lit(length >= MIN_TOKENS) & (F.col("slots") * 2 <= length))),):
+        totals = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
+        same = rows.groupBy("item_id", kind).agg((F.min(F.struct("first", "last")) == F.max(F.struct("first", "last"))).alias("sure"))
+        kinds.append(rows.join(totals, "item_id").join(same, ["item_id", kind]).select(
+            F.col(kind).alias("window"), F.lit(kind == "literal").alias("literal"), "item_id", F.col("position").alias("item_position"),
+            "total", F.least("total", F.lit(MIN_RUN - length + 1)).alias("needed"), "sure",
+            F.col("first").alias("item_first"), F.col("last").alias("item_last")))
+    return kinds[0]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, coverage, consistency)`` of every leak of ``items(item_id, text)`` into ``docs(doc_id, text)``.
 
-    Null and empty texts hold no tokens and match nothing.  Items of five to seven
-    tokens are matched as one window; shorter items are too common to prove a leak
-    and are left out.  Repeated items are each reported.
+    Null and empty texts hold no tokens and match nothing.  Items of fewer than eight
+    tokens are matched as one window; shorter items are left out.  Repeated items are each reported.
     """
     sized = items.select("item_id", "text", F.size(_tokens(F.col("text"))).alias("n")).filter(f"n >= {MIN_TOKENS}")
     sized = materialize(sized.withColumn("length", F.least("n", F.lit(WINDOW))).dropDuplicates(["item_id"]))
-    lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # MIN_TOKENS to WINDOW
+    lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # 1 to WINDOW
     found = None
     for length in lengths or [WINDOW]:
         windows = materialize(_item_windows(sized.filter(F.col("length") == length).select("item_id", "text"), length))
         # Past this many windows the table is not broadcast and the join shuffles by window.
         table = F.broadcast(windows) if windows.count() <= MAX_BROADCAST_WINDOWS else windows
-        hits = template_windows(docs.select("doc_id", "text"), length).join(table, "window")
+        own = token_windows(docs.select("doc_id", "text"), length)
+        own = own.select("*", F.explode(F.array("template")).alias("window")).drop("template", "literal", "slots")
+        hits = own.join(table, "window")
         found = hits if found is None else found.unionByName(hits)
+    # An occurrence is a set of hits at one distance between document and item.  Values of another
+    # length move the distance, so ranges as wide as the item count too, in two grids, and the whole document.
+    shift, width = F.col("position") - F.col("item_position"), F.col("total") + WINDOW - 1
+    ranges = [F.struct(F.lit(grid).alias("grid"), place.cast("bigint").alias("place")) for grid, place in enumerate(
+        (shift, F.floor(shift / width), F.floor(shift / width + 0.5), F.lit(0)))]
     # First and last tokens of the windows together pass over the whole item.
-    ends = [F.struct(F.col(f"{end}_kind").isin(NAME, NUMBER, UNIT).alias("slot"), F.col(f"item_{end}").alias("item_value"),
-                     F.col(end).alias("value")) for end in ("first", "last")]
-    slot = F.col("slot")
-    pairs = found.select("doc_id", "item_id", "window", "item_windows", F.inline(F.array(*ends))).groupBy("doc_id", "item_id").agg(
-        F.count_distinct("window").alias("matched"), F.max("item_windows").alias("item_windows"),
-        F.count_distinct(F.when(slot, F.col("item_value"))).alias("values"),
-        F.count_distinct(F.when(slot, F.xxhash64("item_value", "value"))).alias("value_pairs"))
-    return pairs.select(
-        "doc_id", "item_id", (F.col("matched") / F.col("item_windows")).alias("coverage"),
-        F.when(F.col("value_pairs") > 0, F.col("values") / F.col("value_pairs")).otherwise(1.0).alias("consistency")
-    ).filter((F.col("coverage") >= MIN_COVERAGE) & (F.col("consistency") >= MIN_CONSISTENCY))
+    pairs = [F.when(F.col(f"{end}_kind").isin(NAME, NUMBER, UNIT) & ((F.col("grid") == 0) | F.col("sure")),
+                    F.struct(F.xxhash64(f"item_{end}").alias("item_value"), F.xxhash64(end).alias("value"))) for end in ("first", "last")]
+    placed = found.select("*", F.inline(F.when(F.col("literal"), F.array(ranges[0])).otherwise(F.array(*ranges))))
+    seen = placed.groupBy("doc_id", "item_id", "literal", "grid", "place").agg(
+        F.size(F.collect_set("item_position")).alias("matched"), F.max("total").alias("total"), F.max("needed").alias("needed"),
+        F.array_union(*[F.collect_set(pair) for pair in pairs]).alias("pairs"))
+    values = F.size(F.array_distinct(F.col("pairs.item_value")))
+    consistency = F.when(F.col("literal") | (F.size("pairs") == 0), 1.0).otherwise(values / F.greatest(F.size("pairs"), F.lit(1)))
+    return seen.select("doc_id", "item_id", "literal", "matched", "needed", (F.col("matched") / F.col("total")).alias("coverage"),
+                       consistency.alias("consistency")).filter(
+        F.when(F.col("literal"), F.col("matched") >= F.col("needed"))
+        .otherwise((F.col("coverage") >= MIN_COVERAGE) & (F.col("consistency") >= MIN_CONSISTENCY))
+    ).groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"))
 
 
 def decontamination_job(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -125,6 +125,18 @@ def test_reparameterised_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (6, 1), (7, 4)}
 
 
+def test_each_occurrence_of_a_benchmark_item_counts_by_itself(spark):
+    item = "if Anna buys 12 apples and each apple costs 3 dollars then how much do the 12 apples cost in total today"
+    variant = lambda name, n, price: item.replace("Anna", name).replace("12", n).replace("3", price)
+    # The second item repeats a window with other numbers.
+    again = "add 4 to the sum of the first row then add 9 to the sum of the first row and write it down"
+    items = spark.createDataFrame([(1, item), (2, again)], "item_id bigint, text string")
+    texts = [(1, f"{item} and {variant('Peter', '40', '7')}"), (2, f"{variant('Maria', '8', '5')} or {variant('Peter', '40', '7')}"),
+             (3, again), (4, variant("Peter", "40", "7").replace("the 40 apples", "the 41 apples")), (5, variant("Mary Jane", "40", "7"))]
+    got = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), items)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (2, 1), (3, 2), (5, 1)}
+
+
 def test_model_is_a_distribution_and_unigrams_equal_brute_force(spark, docs, rows):
     training = docs.filter("doc_id % 2 = 0")
     counts = language_model.count_words(training, frequent=50)
