@@ -6,6 +6,10 @@ template tokens of each benchmark item are hash-joined with those of every
 document.  A document leaks an item when one occurrence in it holds at least half of
 the item's windows and its slots are consistent: wherever the item repeats a value,
 the occurrence repeats its own value in the same places.
+
+Windows of the tokens as they are find literal copies in the same join: a long run of
+an item, whatever its share of the item, and whole items that are short or mostly
+numbers.
 """
 
 from __future__ import annotations
@@ -61,7 +65,7 @@ def token_windows(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, length: int) -> DataFrame:
-    """The template windows of each item that hold at least as many words as slots.
+    """All literal windows of each item, and its template windows that hold at least as many words as slots.
 
     ``needed`` is the number of literal windows that prove a copy, ``total`` that of the
     item's windows of the same sort.  ``sure`` tells whether the window has the same
@@ -69,23 +73,23 @@ def _item_windows(items: DataFrame, length: int) -> DataFrame:
     """
     own = materialize(token_windows(items, length))
     kinds = []
-    for kind, rows in (("template", own.filter(F.lit(length >= MIN_TOKENS) & (F.col("slots") * 2 <= length))),):
+    for kind, rows in (("literal", own), ("template", own.filter(F.lit(length >= MIN_TOKENS) & (F.col("slots") * 2 <= length)))):
         totals = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
         same = rows.groupBy("item_id", kind).agg((F.min(F.struct("first", "last")) == F.max(F.struct("first", "last"))).alias("sure"))
         kinds.append(rows.join(totals, "item_id").join(same, ["item_id", kind]).select(
             F.col(kind).alias("window"), F.lit(kind == "literal").alias("literal"), "item_id", F.col("position").alias("item_position"),
             "total", F.least("total", F.lit(MIN_RUN - length + 1)).alias("needed"), "sure",
             F.col("first").alias("item_first"), F.col("last").alias("item_last")))
-    return kinds[0]
+    return kinds[0].unionByName(kinds[1])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, coverage, consistency)`` of every leak of ``items(item_id, text)`` into ``docs(doc_id, text)``.
 
     Null and empty texts hold no tokens and match nothing.  Items of fewer than eight
-    tokens are matched as one window; shorter items are left out.  Repeated items are each reported.
+    tokens are matched as one window, those under five literally only.  Repeated items are each reported.
     """
-    sized = items.select("item_id", "text", F.size(_tokens(F.col("text"))).alias("n")).filter(f"n >= {MIN_TOKENS}")
+    sized = items.select("item_id", "text", F.size(_tokens(F.col("text"))).alias("n")).filter("n > 0")
     sized = materialize(sized.withColumn("length", F.least("n", F.lit(WINDOW))).dropDuplicates(["item_id"]))
     lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # 1 to WINDOW
     found = None
@@ -94,7 +98,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         # Past this many windows the table is not broadcast and the join shuffles by window.
         table = F.broadcast(windows) if windows.count() <= MAX_BROADCAST_WINDOWS else windows
         own = token_windows(docs.select("doc_id", "text"), length)
-        own = own.select("*", F.explode(F.array("template")).alias("window")).drop("template", "literal", "slots")
+        own = own.select("*", F.explode(F.array("template", "literal")).alias("window")).drop("template", "literal", "slots")
         hits = own.join(table, "window")
         found = hits if found is None else found.unionByName(hits)
     # An occurrence is a set of hits at one distance between document and item.  Values of another

@@ -137,6 +137,17 @@ def test_each_occurrence_of_a_benchmark_item_counts_by_itself(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (2, 1), (3, 2), (5, 1)}
 
 
+def test_literal_excerpts_and_short_or_numeric_items_are_found(spark):
+    rnd = random.Random(12)
+    long = _prose(rnd, 500)
+    items = [(1, long), (2, "Order 3, 17, 8, 42, 5 and 11"), (3, "Name two primes"), (4, "1 2 3 4 5 6 7 8 9 10 11 12")]
+    texts = [(1, "so " + " ".join(long.split()[100:300]) + " end"), (2, "Now order 3, 17, 8, 42, 5 and 11."), (3, "order 4, 17, 8, 42, 5 and 11"),
+             (4, "please name two primes"), (5, "name two people"), (6, "0 1 2 3 4 5 6 7 8 9 10 11 12"), (7, " ".join(long.split()[100:120]))]
+    got = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"),
+                                     spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (2, 2), (4, 3), (6, 4)}
+
+
 def test_model_is_a_distribution_and_unigrams_equal_brute_force(spark, docs, rows):
     training = docs.filter("doc_id % 2 = 0")
     counts = language_model.count_words(training, frequent=50)
