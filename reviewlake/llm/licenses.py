@@ -36,6 +36,7 @@ EQUIVALENT_WORDS = {
     "v2": "2", "v3": "3"}
 _WORD = re.compile(r"[^\W_]+")
 _COPYRIGHT = re.compile(r"\s*(?:portions\s+)?(?:copyright\b|©|\(c\))\s*(?:\(c\)|©|\d|<|\[|by\b).*|\s*all rights reserved\W*", re.I)
+_END_OF_TERMS = "end of terms and conditions"
 _BULLET = re.compile(r"^\s*(?:\(?[0-9a-z]{1,2}[.)]|[*•-])\s+", re.I)
 
 
@@ -55,7 +56,14 @@ def digest(lines: Iterable[str]) -> bytes:
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """``(digest, license_id, whole)`` of the licence texts and notices that come with the library."""
-    rows = {(digest(canonical_lines(p.read_text("utf-8"))), p.stem, True) for p in _TEXTS.glob("*.txt") if p.stem != "notices"}
+    rows = set()
+    for path in _TEXTS.glob("*.txt"):
+        if path.stem != "notices":
+            lines = list(canonical_lines(path.read_text("utf-8")))
+            rows.add((digest(lines), path.stem, True))
+            if _END_OF_TERMS in lines:  # the advice on how to apply a licence is often left out
+                end = lines.index(_END_OF_TERMS)
+                rows |= {(digest(lines[:end]), path.stem, True), (digest(lines[:end + 1]), path.stem, True)}
     for line in (_TEXTS / "notices.txt").read_text("utf-8").splitlines():
         license_id, _, notice = line.partition("\t")
         rows.add((digest(canonical_lines(notice)), license_id, False))

@@ -211,6 +211,15 @@ def test_licence_texts_and_notices(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, []), 4: (None, ["MIT"]), 5: (None, [])}
 
 
+def test_long_licence_texts_are_known_with_and_without_their_appendix(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    texts = [(licenses._TEXTS / f"{name}.txt").read_text("utf-8") for name in names]
+    rows = [*enumerate(texts), (10, texts[0].partition("APPENDIX:")[0]), (11, texts[0][:5000])]
+    got = {r.doc_id: r.license_id for r in licenses.find_licenses(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), licenses.known_digests(spark)).collect()}
+    assert got == {**dict(enumerate(names)), 10: "Apache-2.0", 11: None}
+
+
 def test_archives_are_read_back_and_damage_is_passed_over(spark, scratch):
     pages = [(1, "http://a/1", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (3, None, None), (4, "u\r\nv", ""), (5, "x", "WARC/1.1\r\n\r\n\r\n\r\n")]
     path = str(scratch / f"archives-{uuid.uuid4().hex}")
