@@ -29,8 +29,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language holds half of the words."""
-    found = language.predict(docs, language.learn(docs))
+    """Drop documents without letters and those in which no language holds half of the words.
+
+    If no document states its language, there is none to tell apart and all documents with letters stay.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return _without(docs, docs.filter(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).select("doc_id"))
+    found = language.predict(docs, model)
     unclear = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SHARE)
     return _without(docs, found.filter(unclear).select("doc_id"))
 

@@ -69,6 +69,12 @@ def test_stages_accept_tables_without_rows_or_values(spark, folder, documents, s
     assert stage(spark, documents.filter("text is null"), folder).count() <= 2
 
 
+def test_documents_without_stated_languages_stay_if_they_have_letters(spark, folder):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "привет", None)],
+                                 "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, folder).collect()} == {1, 4}
+
+
 @pytest.mark.parametrize("rows", ["false", "text is null", "true"])
 def test_document_operators_return_one_row_for_every_document(spark, documents, rows):
     docs = documents.filter(rows)
