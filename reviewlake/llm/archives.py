@@ -1,7 +1,7 @@
 """Web archives: write pages as WARC records and read archives back, damaged ones included.
 
-Writing needs DataFrame expressions only: every record is one string, and Spark's
-text writer ends it with the blank lines that end a WARC record.  A page whose
+Every record is a gzip member of its own, so damage to one leaves the others readable.
+Tasks compress the records and Spark's text writer stores the bytes.  A page whose
 payload equals that of an earlier page becomes a revisit record without payload.
 
 The salvage reader checks each record: version line, content length, end of record
@@ -13,6 +13,7 @@ goes on from there, and reports the bytes between as a gap.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,22 @@ def base32_sha1(text: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, a zero that the writer adds as line separator.
+
+    The last byte is the highest of the record's length; behind a record of 16 MB or
+    more an empty member supplies the zero.
+    """
+    for batch in batches:
+        members = []
+        for record in batch.column("record"):
+            member = gzip.compress(record.as_buffer(), 6, mtime=0)
+            members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+
+
 def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
-    """Write one record per row of ``pages(page_id, url, html)`` to gzip files under ``path``.
+    """Write one record per row of ``pages(page_id, url, html)`` to files of gzip members under ``path``.
 
     A file holds about ``ARCHIVE_BYTES`` of records before compression.
     Null html is an empty payload.  Of equal payloads the smallest ``page_id`` is the
@@ -67,8 +83,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length("block"), F.lit("\r\n\r\n"))
     count, size = pages.agg(F.count(F.lit(1)), F.sum(F.octet_length("html"))).first()
     per_file = max(1, ARCHIVE_BYTES * count // (500 * count + (size or 0) + 1))
-    (rows.withColumn("block", block).select(F.concat(head, F.col("block")).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path))
+    records = rows.withColumn("block", block).select(F.concat(head, F.col("block"), F.lit("\r\n\r\n")).cast("binary").alias("record"))
+    (records.mapInArrow(_members, "member binary").select(F.col("member").cast("string").alias("value"))
+     .write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", per_file).text(path))
 
 
 class Entry(NamedTuple):
@@ -120,13 +137,16 @@ def _record_at(data: bytes, at: int) -> Entry | str:
 
 def _member_at(data: bytes, at: int) -> tuple[bytes, int, str]:
     """The content of the gzip member at ``at``, the offset behind it, and what is wrong with it, if anything."""
-    inflater, parts = zlib.decompressobj(31), []
-    try:
-        while at < len(data) and not inflater.eof:
-            parts.append(inflater.decompress(data[at:at + _CHUNK]))
-            at += _CHUNK
-    except zlib.error as error:
-        return b"".join(parts), at, f"damaged member: {error}"
+    inflater, parts, step = zlib.decompressobj(31), [], _CHUNK
+    while at < len(data) and not inflater.eof:
+        before = inflater.copy()
+        try:
+            parts.append(inflater.decompress(data[at:at + step]))
+            at += step
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(parts), at, f"damaged member: {error}"
+            inflater, step = before, step // 16  # again in smaller steps, up to the damage
     end = min(at, len(data)) - len(inflater.unused_data)
     return b"".join(parts), end, "" if inflater.eof else "member is cut off"
 
@@ -141,6 +161,9 @@ def salvage(data: bytes) -> Iterator[Entry]:
             inner = [e._replace(offset=at, length=after - at) for e in salvage(content)]
             if problem:  # of a damaged member only records with a matching digest are sure
                 yield from (e for e in inner if e.kind not in ("gap", "revisit") and e.digest)
+            elif not content and gap < 0:  # an empty member holds nothing to lose
+                at = after
+                continue
             elif any(e.kind != "gap" for e in inner):
                 found = inner
             else:

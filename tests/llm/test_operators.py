@@ -239,6 +239,24 @@ def test_archives_are_read_back_and_damage_is_passed_over(spark, scratch):
     assert (entries[1].offset, entries[1].length) == (len(members[0]), len(members[1]))
 
 
+def test_damage_in_a_written_archive_costs_one_record(spark, scratch):
+    rnd = random.Random(13)
+    pages = [(i, f"http://a/{i}", _prose(rnd, 300)) for i in range(50)] + [(50, "http://a/50", "0123456789abcdef" * (1 << 20))]
+    path = scratch / f"archives-{uuid.uuid4().hex}"
+    archives.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), str(path))
+    read = 0
+    for file in path.glob("part-*"):
+        data = file.read_bytes()
+        whole = list(archives.salvage(data))
+        assert "gap" not in {e.kind for e in whole} and gzip.decompress(data).count(b"WARC/1.1") == len(whole)
+        hit = whole[len(whole) // 3]
+        middle = hit.offset + hit.length // 2  # the damage is made up for the test
+        entries = list(archives.salvage(data[:middle] + bytes([data[middle] ^ 255]) + data[middle + 1:]))
+        assert [e.record_id for e in entries if e.kind != "gap"] == [e.record_id for e in whole if e is not hit]
+        read += len(whole)
+    assert read == 51
+
+
 def test_main_text_leaves_boilerplate_out(spark):
     menu = "<nav><a href=x>Home</a></nav><div class='side-bar sidebar'>Links <div>more</div></div><ul><li><a>One</a><li><a>Two</a></ul>"
     body = "<h1>A &amp; B</h1><p>First <b>bold</b>\n text of the article.<div class=ad>Buy!</div><p>Second<br>part &lt;3 of it.<script>'</p>'</script>"
