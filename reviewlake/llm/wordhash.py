@@ -65,13 +65,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``limit`` bytes; one long text stands alone."""
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` rows whose texts hold about ``limit`` bytes; one long text stands alone."""
     _, offsets = text_bytes(batch.column(column))
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
-        end = min(max(end, start + 1), batch.num_rows, start + 4096)
+        end = min(max(end, start + 1), batch.num_rows, start + rows)
         yield batch.slice(start, end - start)
         start = end
 
