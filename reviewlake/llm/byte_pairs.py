@@ -11,7 +11,7 @@ a time, so each distinct pre-token of the corpus is encoded once:
 3. Chunk and answers meet again, and the ids are put together by position.
 
 Decoding looks every id up in the table of token bytes.  That table has one row per
-token of the vocabulary, whatever the corpus, so it travels with the tasks.
+token of the vocabulary, whatever the corpus, so it travels with the plan.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlake.llm.frames import read_table
 from reviewlake.llm.wordhash import slices
@@ -42,7 +41,9 @@ BUCKETS_PER_PARTITION = 8  # lists of pre-tokens are dealt out in so many bucket
 
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^\s{letters}{numbers}]+|\s+(?!\S)|\s+"
 _CLASSES = {"letters": r"\p{L}", "numbers": r"\p{N}"}
-_CHUNK = "chunk bigint, doc_ids array<bigint>, ends binary, places binary, words array<string>, buckets binary"
+_CHUNK = "chunk bigint, doc_ids array<bigint>, ends binary, places binary, buckets binary, stops binary, words binary"
+_SEPARATOR = b"\xff"  # no UTF-8 text holds this byte
+_ASSEMBLED = 1 << 19  # positions that are put together at a time
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -103,6 +104,14 @@ class _Places(dict):
         return place
 
 
+def _squeeze(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
+
+
+def _expand(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True)
+
+
 def _chunk(number: int, part: pa.RecordBatch, splitting: Splitting, buckets: int) -> pa.RecordBatch:
     """One row for the texts of ``part``: their distinct pre-tokens by bucket, and the place of every position's in that list."""
     words, found, ends = _Places(), [np.zeros(0, np.uint32)], []
@@ -115,28 +124,30 @@ def _chunk(number: int, part: pa.RecordBatch, splitting: Splitting, buckets: int
             found.append(np.fromiter(map(words.__getitem__, pattern.findall(piece)), np.uint32))
             size += len(found[-1])
         ends.append(size)
-    bucket = np.fromiter((crc32(word.encode()) % buckets for word in words), np.int32, len(words))
+    spelled = [word.encode() for word in words]
+    bucket = np.fromiter((crc32(word) % buckets for word in spelled), np.int32, len(spelled))
     order = np.argsort(bucket, kind="stable")
     moved = np.empty(len(words), np.uint32)
     moved[order] = np.arange(len(words), dtype=np.uint32)
     places = moved[np.concatenate(found)] if len(words) else found[0]
-    row = [number, part.column("doc_id").to_pylist(), np.cumsum(ends, dtype=np.int64).tobytes(),
-           pa.compress(places.tobytes(), "zstd", asbytes=True), None, bucket[order].tobytes()]
-    words = pa.array(list(words), pa.string()).take(pa.array(order))
-    columns = [pa.array([value], kind) for value, kind in zip(row, (pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.null(), pa.binary()))]
-    columns[4] = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
-    return pa.RecordBatch.from_arrays(columns, names=["chunk", "doc_ids", "ends", "places", "words", "buckets"])
+    first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    lists = [_SEPARATOR.join(spelled[i] for i in group) for group in np.split(order, first[1:]) if len(group)]
+    row = {"chunk": pa.array([number]), "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64()))}
+    row |= {name: pa.array([value], pa.binary()) for name, value in (
+        ("ends", np.cumsum(ends, dtype=np.int64).tobytes()), ("places", _squeeze(places.tobytes())), ("buckets", bucket[order][first].tobytes()),
+        ("stops", np.cumsum([len(words) for words in lists], dtype=np.int64).tobytes()), ("words", _squeeze(b"".join(lists))))}
+    return pa.RecordBatch.from_pydict(row)
 
 
 def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every chunk and bucket with the chunk's pre-tokens in it."""
     for batch in batches:
-        for i, chunk in enumerate(batch.column("chunk").to_pylist()):
-            words, bucket = batch.column("words")[i].values, np.frombuffer(batch.column("buckets")[i].as_buffer(), np.int32)
-            first = np.flatnonzero(np.diff(bucket, prepend=-1))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(first), chunk)), pa.array(bucket[first]),
-                pa.ListArray.from_arrays(pa.array(np.append(first, len(bucket)), pa.int32()), words)], names=["chunk", "bucket", "words"])
+        for chunk, buckets, stops, words in zip(*[batch.column(c).to_pylist() for c in ("chunk", "buckets", "stops", "words")]):
+            buckets, stops = np.frombuffer(buckets, np.int32), np.frombuffer(stops, np.int64)
+            words = pa.py_buffer(_expand(words, int(stops[-1]) if len(stops) else 0))
+            lists = pa.Array.from_buffers(pa.large_binary(), len(stops), [None, pa.py_buffer(np.append(0, stops)), words])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(buckets), chunk)), pa.array(buckets), lists.cast(pa.binary())],
+                                             names=["chunk", "bucket", "words"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -162,9 +173,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             ids, last = [], []
             for words in batch.column("words").to_pylist():
+                words = words.split(_SEPARATOR)
                 for word in words:
                     if word not in known:
-                        known[word] = encoding.encode_ordinary(word)
+                        known[word] = encoding.encode_ordinary(word.decode())
                 found = [known[word] for word in words]
                 ids.append(np.fromiter(chain.from_iterable(found), kind))
                 ends = np.zeros(len(ids[-1]), bool)
@@ -178,37 +190,36 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         ids = [np.frombuffer(x.as_buffer(), kind) for x in answers.column("ids")]
         last = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(i)) for x, i in zip(answers.column("last"), ids)]
         ids, stops = np.concatenate([*ids, np.zeros(0, kind)]), np.flatnonzero(np.concatenate([*last, np.zeros(0, np.uint8)])) + 1
-        sizes = np.diff(stops, prepend=0)
+        sizes = np.diff(stops, prepend=0).astype(np.int32)
+        starts = (stops - sizes).astype(np.int32)
         ends = np.frombuffer(chunk.column("ends")[0].as_buffer(), np.int64)
-        count = int(ends[-1])
-        places = np.frombuffer(pa.decompress(chunk.column("places")[0].as_buffer(), 4 * count, "zstd"), np.uint32)
+        places = np.frombuffer(_expand(chunk.column("places")[0].as_buffer(), 4 * int(ends[-1])), np.uint32)
         reached = np.concatenate([[0], np.cumsum(sizes[places])])  # ids before each position
-        take = np.repeat((stops - sizes)[places] - reached[:-1], sizes[places]) + np.arange(reached[-1])
-        texts = pa.ListArray.from_arrays(pa.array(np.append(0, reached[ends]), pa.int32()), pa.array(ids[take].astype(np.int32)))
+        result = np.empty(reached[-1], np.int32)
+        for first in range(0, len(places), _ASSEMBLED):
+            some = places[first:first + _ASSEMBLED]
+            low, high = reached[first], reached[first + len(some)]
+            take = np.repeat(starts[some] - reached[first:first + len(some)] + low, sizes[some]) + np.arange(high - low)
+            result[low:high] = ids[take]
+        texts = pa.ListArray.from_arrays(pa.array(np.append(0, reached[ends]), pa.int32()), pa.array(result))
         return pa.table({"doc_id": chunk.column("doc_ids")[0].values, "ids": texts})
 
     chunks = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(split, _CHUNK).repartition("chunk")
-    answers = (chunks.mapInArrow(_questions, "chunk bigint, bucket int, words array<string>").repartition("bucket")
+    answers = (chunks.mapInArrow(_questions, "chunk bigint, bucket int, words binary").repartition("bucket")
                .mapInArrow(answer, "chunk bigint, bucket int, ids binary, last binary"))
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(assemble, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Replace the column ``ids`` by ``decoded``, the bytes of its tokens in order; null ids give null, other columns stay.
+    """Replace the column ``ids`` by ``decoded``, the bytes of its tokens in order; other columns stay.
 
-    The bytes of ids that were cut out of a text need not be valid UTF-8, so they are not turned into a string.
+    Null ids give null, and an id without a token adds nothing.  The bytes are not turned
+    into a string, because ids that were cut out of a text need not be valid UTF-8.
     """
-    tokens = {rank: token for token, rank in ranks.items()}
-    others = [c for c in encoded.columns if c not in ("ids", "decoded")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [ids.values.to_pylist() if ids.is_valid else None for ids in batch.column("ids")]
-            texts = pa.array([None if ids is None else b"".join(map(tokens.__getitem__, ids)) for ids in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], texts], names=[*others, "decoded"])
-
-    schema = T.StructType([*[encoded.schema[c] for c in others], T.StructField("decoded", T.BinaryType())])
-    return encoded.select(*others, "ids").mapInArrow(run, schema)
+    tokens = {rank: token.hex() for token, rank in ranks.items()}
+    table = F.split(F.lit(",".join(tokens.get(i, "") for i in range(max(tokens, default=0) + 1))), ",")
+    spelled = F.array_join(F.transform("ids", lambda i: F.get(table, i)), "")
+    return encoded.withColumn("decoded", F.unhex(spelled)).drop("ids")
 
 
 def tokens_job(spark: SparkSession, input_dir: str, ranks_path: str | None = None) -> DataFrame:
