@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import json
 
-from reviewlake.plans import analytics, jobs, loading, quality
+from reviewlake.plans import analytics, comparisons, jobs, loading, quality, trends
 from reviewlake.session import build_session
 
-_MODULES = (jobs, analytics, quality)
+_MODULES = (jobs, analytics, quality, trends, comparisons)
 
 
 def find_job(name: str):

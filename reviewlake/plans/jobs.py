@@ -119,19 +119,19 @@ def run_concurrently(tasks: list[Callable[[], object]]) -> list:
     return [f.result() for f in futures]
 
 
-def _run_named(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def run_named(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     return dict(zip(tasks, run_concurrently(list(tasks.values()))))
 
 
-def _ensure_layers(spark: SparkSession) -> None:
+def ensure_layers(spark: SparkSession) -> None:
     for db in (S.STAGING_DB, S.CORE_DB, S.MART_DB, S.WORK_DB):
         ensure_database(spark, db)
 
 
 def promote_staged(spark: SparkSession, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Promote the four staged tables to ``core``; return the core tables by name."""
-    _ensure_layers(spark)
-    return _run_named({
+    ensure_layers(spark)
+    return run_named({
         S.CORE_GAMES: lambda: load_typed(core.core_games(staged[S.STG_GAMES]), S.CORE_GAMES, S.CORE_GAMES_DDL),
         S.CORE_REVIEWS: lambda: load_typed(core.core_reviews(staged[S.STG_REVIEWS]), S.CORE_REVIEWS, S.CORE_REVIEWS_DDL),
         S.CORE_USERS: lambda: load_typed(core.core_users(staged[S.STG_USERS]), S.CORE_USERS, S.CORE_USERS_DDL),
@@ -271,8 +271,8 @@ def read_delivered_files(spark: SparkSession, input_dir: str) -> Inputs:
 def stage_all(spark: SparkSession, inputs: Inputs, *, clean: bool = False) -> dict[str, DataFrame]:
     """Stage the four inputs; return the staged tables by name."""
     games, reviews, users, lines, line_order = inputs
-    _ensure_layers(spark)
-    return _run_named({
+    ensure_layers(spark)
+    return run_named({
         S.STG_GAMES: lambda: refresh_table(staging.stage_games(games), S.STG_GAMES),
         S.STG_REVIEWS: lambda: refresh_table(staging.stage_reviews_clean(reviews, games) if clean
                                              else staging.stage_reviews(reviews), S.STG_REVIEWS),
@@ -288,9 +288,9 @@ def build_marts(spark: SparkSession, staged: dict[str, DataFrame], promoted: dic
     Playtime by rating reads staged games and fractional staged hours; the price
     and tag marts read core tables, whose hours are already rounded.
     """
-    _ensure_layers(spark)
+    ensure_layers(spark)
     reviews = promoted[S.CORE_REVIEWS]
-    return _run_named({
+    return run_named({
         S.MART_HOURS_BY_RATING: lambda: load_typed(
             marts.hours_by_rating(staged[S.STG_GAMES], staged[S.STG_REVIEWS]),
             S.MART_HOURS_BY_RATING, S.MART_HOURS_BY_RATING_DDL),

@@ -9,9 +9,12 @@ when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake import schemas as S
 from reviewlake.functions.columns import checked_int, is_positive, nan_to_null, price_band, round_half_even_int
 from reviewlake.operators.joins import skew_safe_join
 from reviewlake.operators.ranking import spearman_shortcut
@@ -35,9 +38,9 @@ def review_counts(reviews: DataFrame) -> DataFrame:
         F.count_if(is_positive("is_recommended")).alias("positive_reviews"))
 
 
-def playtime_by(stg_games: DataFrame, reviews: DataFrame, group: Column) -> DataFrame:
+def playtime_by(stg_games: DataFrame, per_game: DataFrame, group: Column) -> DataFrame:
     """Per value of ``group`` (a column of the staged games): staged rows ``_rows``
-    and ``avg_hours``, the mean of per-game playtime over those rows.
+    and ``avg_hours``, the mean of the playtime ``per_game(app_id, avg_hours)`` over those rows.
 
     Every staged game row weighs the same (a repeated row counts again) and a game
     without reviews, or without usable hours, counts as 0 hours.  NULL forms its
@@ -45,7 +48,6 @@ def playtime_by(stg_games: DataFrame, reviews: DataFrame, group: Column) -> Data
     Staged rows are first counted per (game, group), so repeated listings are
     weighted by their count instead of being joined row by row.
     """
-    per_game = mean_hours_per_game(reviews)
     listings = (stg_games.select("app_id", group.alias("_group"))
                 .groupBy("app_id", "_group").agg(F.count(F.lit(1)).alias("_n")))
     joined = listings.join(per_game, "app_id", "left")
@@ -57,14 +59,19 @@ def playtime_by(stg_games: DataFrame, reviews: DataFrame, group: Column) -> Data
 
 def hours_by_rating(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean per-game playtime for each positive-review score (see :func:`playtime_by`)."""
+    return hours_by_rating_from_means(stg_games, mean_hours_per_game(reviews))
+
+
+def hours_by_rating_from_means(stg_games: DataFrame, per_game: DataFrame) -> DataFrame:
+    """The same from the mean playtime ``per_game(app_id, avg_hours)``."""
     score = checked_int("positive_ratio", "positive_ratio")
-    return playtime_by(stg_games, reviews, score).select(
+    return playtime_by(stg_games, per_game, score).select(
         F.col("_group").alias("positive_ratio"), "avg_hours")
 
 
 def hours_by_rating_label(stg_games: DataFrame, reviews: DataFrame) -> DataFrame:
     """Staged games and mean per-game playtime for each store rating label."""
-    return playtime_by(stg_games, reviews, F.col("rating")).select(
+    return playtime_by(stg_games, mean_hours_per_game(reviews), F.col("rating")).select(
         F.col("_group").alias("rating"), F.col("_rows").alias("games"), "avg_hours")
 
 
@@ -127,7 +134,11 @@ def tag_summary(core_metadata: DataFrame, reviews: DataFrame) -> DataFrame:
     Games without usable hours count in ``game_count`` but not in the mean;
     NULL tags form their own group.
     """
-    per_game = mean_hours_per_game(reviews, rounded=True)
+    return tag_summary_from_means(core_metadata, mean_hours_per_game(reviews, rounded=True))
+
+
+def tag_summary_from_means(core_metadata: DataFrame, per_game: DataFrame) -> DataFrame:
+    """The same from the mean rounded playtime ``per_game(app_id, avg_hours)``."""
     # A game's list can be long; its element rows are split over tasks if so.
     joined = skew_safe_join(tag_rows(core_metadata), per_game, "app_id", "left")
     return joined.groupBy("tag").agg(
@@ -154,6 +165,41 @@ def spearman_hours_rating(hours_by_rating_rows: DataFrame) -> DataFrame:
     return spearman_shortcut(hours_by_rating_rows, "positive_ratio", "avg_hours")
 
 
+def review_totals(stg_reviews: DataFrame) -> DataFrame:
+    """What the marts need of each game's staged reviews, in numbers that add up over parts of the reviews.
+
+    Reviews, positive reviews, reviews with a playtime, and the playtime summed as it is and rounded per review.
+    """
+    return stg_reviews.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("total_reviews"),
+        F.count_if("is_recommended").alias("positive_reviews"),
+        F.count("hours").alias("timed_reviews"),
+        F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"),
+        F.coalesce(F.sum(round_half_even_int("hours")), F.lit(0)).alias("whole_hours"))
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One row per game from the totals of several parts."""
+    return totals.groupBy("app_id").agg(*[F.sum(c).alias(c) for c in totals.columns if c != "app_id"])
+
+
+def marts_from_totals(stg_games: DataFrame, core_games: DataFrame, core_metadata: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
+    """The three marts from one row of totals per game."""
+    mean = lambda hours: totals.select("app_id", F.try_divide(hours, "timed_reviews").alias("avg_hours"))
+    return {S.MART_HOURS_BY_RATING: hours_by_rating_from_means(stg_games, mean("hours")),
+            S.MART_PRICE_REVIEWS: price_review_summary_from_counts(core_games, totals),
+            S.MART_TAGS: tag_summary_from_means(core_metadata, mean("whole_hours"))}
+
+
+def mart_rows(marts: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all marts in one table: ``mart``, ``label`` (the mart's first column as text) and the marts' figures."""
+    figures = {"game_count": "bigint", "total_reviews_count": "bigint", "positive_reviews_count": "bigint", "avg_hours": "double"}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("mart"), F.col(df.columns[0]).cast("string").alias("label"),
+                  *[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in figures.items()])
+        for name, df in marts.items()])
+
+
 def mart_preview(hours_by_rating_rows: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest score, NULL last: a repeatable preview."""
     return hours_by_rating_rows.orderBy(F.asc_nulls_last("positive_ratio")).limit(n)

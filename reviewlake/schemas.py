@@ -47,6 +47,7 @@ MART_HOURS_BY_RATING = "mart.average_hours_hypothesis"
 MART_PRICE_REVIEWS = "mart.price_review_summary"
 MART_TAGS = "mart.tags_summary"
 VIEW_AVG_HOURS = "work.avg_hours_per_game"
+REVIEW_TOTALS = "work.review_totals"  # per delivery and game, what the marts need of its reviews
 
 STG_GAMES_SCHEMA = T.StructType([
     T.StructField("app_id", T.LongType()),
@@ -114,6 +115,14 @@ CORE_REVIEWS_DDL = (
     "app_id INT, helpful INT, funny INT, date VARCHAR(255), "
     "is_recommended VARCHAR(255), hours INT, user_id INT, review_id INT"
 )
+STG_REVIEWS_DDL = (
+    "app_id INT, helpful INT, funny INT, date TIMESTAMP_NTZ, is_recommended BOOLEAN, "
+    "hours DOUBLE, user_id INT, review_id INT"
+)
+REVIEW_TOTALS_DDL = (
+    "app_id INT, total_reviews BIGINT, positive_reviews BIGINT, timed_reviews BIGINT, "
+    "hours DOUBLE, whole_hours BIGINT"
+)
 CORE_USERS_DDL = "user_id INT, products INT, reviews INT"
 CORE_METADATA_DDL = "app_id BIGINT, tags ARRAY<STRING>"
 
@@ -123,3 +132,8 @@ MART_PRICE_REVIEWS_DDL = (
     "positive_reviews_count BIGINT"
 )
 MART_TAGS_DDL = "tag STRING, game_count BIGINT, avg_hours DOUBLE"
+MART_DDLS = {
+    MART_HOURS_BY_RATING: MART_HOURS_BY_RATING_DDL,
+    MART_PRICE_REVIEWS: MART_PRICE_REVIEWS_DDL,
+    MART_TAGS: MART_TAGS_DDL,
+}

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlake import schemas as S
 from reviewlake.functions.columns import is_positive, parse_review_date
 from reviewlake.plans import marts, staging
-from reviewlake.sinks.tables import ensure_table, refresh_table
+from reviewlake.sinks.tables import ensure_table, refresh_table, remove_old_versions
 
 DAILY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("reviews", T.LongType())])
 
@@ -78,6 +78,7 @@ def stream_review_counts(spark: SparkSession, source_dir: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         refresh_table(batch, table)
+        remove_old_versions(spark, table)
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
@@ -98,6 +99,7 @@ def stream_price_review_summary(spark: SparkSession, source_dir: str, games: Dat
 
     def write(batch: DataFrame, batch_id: int) -> None:
         refresh_table(marts.price_review_summary_from_counts(staged_games, batch), table)
+        remove_old_versions(spark, table)
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
@@ -109,16 +111,16 @@ def stream_daily_reviews(spark: SparkSession, source_dir: str, checkpoint: str,
                          max_files_per_batch: int | None = None) -> StreamingQuery:
     """Reviews per review day, without rows dated more than ``lateness`` behind the newest date of earlier batches.
 
-    After each batch the days it changed replace their rows in ``table``, so open
+    A date later than tomorrow cannot be a review's; such rows are left out, as one of
+    them would move the watermark past all good rows.  After each batch the days it changed replace their rows in ``table``, so open
     days are there as well and a replayed batch changes nothing.
     """
     reviews = review_stream(spark, source_dir, max_files_per_batch=max_files_per_batch)
     # Event time is the review day as an instant at its UTC midnight, so day
     # windows and the day written out do not depend on the session time zone.
     day_number = F.unix_date(F.to_date(parse_review_date("date")))
-    # Dates with stray spaces are junk that can lie years ahead; one would move the watermark past all good rows.
-    dated = (reviews.filter(F.col("date") == F.trim("date")).select(F.timestamp_seconds(day_number * 86400).alias("event_time"))
-             .filter(F.col("event_time").isNotNull())
+    dated = (reviews.filter(day_number <= F.unix_date(F.current_date()) + 1)
+             .select(F.timestamp_seconds(day_number * 86400).alias("event_time"))
              .withWatermark("event_time", lateness))
     window_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     daily = (dated.groupBy(F.window("event_time", "1 day").alias("w"))
@@ -131,6 +133,7 @@ def stream_daily_reviews(spark: SparkSession, source_dir: str, checkpoint: str,
         batch.sparkSession.catalog.refreshTable(table)
         others = batch.sparkSession.table(table).join(batch.select("day"), "day", "left_anti")
         refresh_table(others.unionByName(batch), table)
+        remove_old_versions(spark, table)
         batch.unpersist()
 
     writer = (daily.writeStream.outputMode("update")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewlake.plans import analytics, jobs, quality, sql_statement
+from reviewlake.plans import analytics, jobs, quality, sql_statement, trends
 
 from helpers import assert_same_rows, data_dir, duckdb_rows
 
@@ -54,6 +54,9 @@ CASES = [
     (jobs.stage_csv_inputs_job, "staged_input_sizes"),
     (quality.game_review_reconciliation_job, "stated_vs_delivered_game_reviews"),
     (jobs.hours_by_rating_label_job, "mean_playtime_per_rating_label"),
+    (trends.game_rating_history_job, "monthly_rating_history"),
+    (trends.review_bursts_job, "runs_of_busy_days"),
+    (trends.longest_played_reviews_job, "most_played_reviews"),
 ]
 
 STRICT_CASES = [(jobs.stage_games_strict_job, "strictly_typed_catalogue")]
