@@ -265,3 +265,35 @@ def test_main_text_leaves_boilerplate_out(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in page_text.extract(pages, page_text.learn_weights(pages)).collect()}
     text = "A & B\n\nFirst bold text of the article.\n\nSecond part <3 of it."
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("plain text", 10)}
+
+
+@pytest.fixture(scope="module")
+def page_weights(spark):
+    """Weights from made-up pages with a marked article, a link list, an advert and a column of notes."""
+    rnd = random.Random(21)
+    links = "".join(f"<li><a href=x>{w}</a></li>" for w in "home news shop about help".split())
+    page = lambda: (f"<body><ul>{links}</ul><div class='grid'><div class='ad'>{_prose(rnd, 12)}</div><article>"
+                    f"{''.join(f'<p>{_prose(rnd, 40)}</p>' for _ in range(5))}</article></div><div class=notes>{_prose(rnd, 20)}</div>")
+    return page_text.learn_weights(spark.createDataFrame([(i, page()) for i in range(30)], "page_id bigint, html string"))
+
+
+@pytest.mark.parametrize("tag", ['div style="overflow:hidden"', 'div aria-hidden="false"', 'div class="no-sidebar"', "form action=/", "div class=grid",
+                                 "div data-x='hidden'", "div id=addendum"])
+def test_common_markup_around_an_article_costs_no_text(page_weights, tag):
+    text = [_prose(random.Random(i), 30) for i in range(3)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    for inner in (body, f"<article>{body}</article>"):
+        assert page_text.main_text(f"<body><{tag}><input type=hidden>{inner}</{tag.split()[0]}>", page_weights) == "\n\n".join(text)
+    assert page_text.main_text(f"<body><article><{tag}>{body}</{tag.split()[0]}></article>", page_weights) == "\n\n".join(text)
+
+
+def test_adverts_comments_and_link_lists_go_by_their_scores(page_weights):
+    text = [_prose(random.Random(i), 30) for i in range(4)]
+    links = "".join(f"<li><a href=x>{w}</a></li>" for w in "one two three four five six".split())
+    drop = ("<div class=notes>read this too</div>", "<div class='ad-slot top'>buy now</div>", "<section id=comments><p>nice one</p></section>",
+            "<form><p>our letter</p><input name=mail><button>Go</button></form>", "<div hidden>secret</div>")
+    page = f"<body><ul>{links}</ul><div>" + "".join(f"<p>{t}</p>{d}" for t, d in zip([*text, ""], drop)) + f"</div><ul>{links}</ul>"
+    assert page_text.main_text(page, page_weights) == "\n\n".join(text)
+    # Without scores of tags the link lists would stay.
+    assert page_text.main_text(page, {f: 0.0 if f and f[0] != "." else w for f, w in page_weights.items()}) != "\n\n".join(text)
+    assert page_text.main_text("<body><div class=notes>all there is</div>", page_weights) == "all there is"
