@@ -38,7 +38,7 @@ FREQUENT_WORDS = 1 << 19
 DIMENSIONS = 24
 NOISE_WORDS = 10
 ROUNDS = 3
-ROUND_TOKENS = 1 << 24  # a corpus up to this size is read whole in every round
+READINGS = 1  # how often training reads each text, whatever the size of the corpus; the rounds share the readings
 BATCH = 1 << 14  # small corpora use smaller batches, so that a round has MIN_STEPS of them
 MIN_STEPS = 256
 RATE = 0.1
@@ -244,12 +244,25 @@ def _fit(model: Model, vocabulary: Vocabulary, texts: Iterator[tuple[np.ndarray,
     return model
 
 
+def _pack(change: np.ndarray) -> bytes:
+    """The numbers that changed, in half precision, behind one bit for every number."""
+    changed = change != 0
+    return np.packbits(changed).tobytes() + change[changed].astype(np.float16).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    """The changes of one piece; numbers that did not change are zero."""
+    change, bits = np.zeros(_PIECE, np.float32), np.frombuffer(data, np.uint8, _PIECE // 8)
+    change[np.unpackbits(bits).astype(bool)] = np.frombuffer(data, np.float16, offset=_PIECE // 8)
+    return change
+
+
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The mean change of every number over the tasks that changed it."""
     sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for piece, change in zip(batch.column("piece").to_pylist(), batch.column("change")):
-            change = np.frombuffer(change.as_buffer(), np.float32)
+        for piece, change in zip(batch.column("piece").to_pylist(), batch.column("change").to_pylist()):
+            change = _unpack(change)
             total, tasks = sums.setdefault(piece, (np.zeros(len(change), np.float32), np.zeros(len(change), np.float32)))
             total += change
             tasks += change != 0
@@ -257,26 +270,30 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], names=["piece", "change"])
 
 
-def train(training: DataFrame, counts: Counts, rounds: int = ROUNDS) -> Model:
-    """Fit the model to all of ``training(text)``; a large corpus is dealt over the rounds, a small one read in each."""
+def train(training: DataFrame, counts: Counts, rounds: int = ROUNDS, readings: int = READINGS) -> Model:
+    """Fit the model to all of ``training(text)``, reading every text ``readings`` times (at most ``rounds``).
+
+    A hash deals the texts out to the rounds.  After each, tasks send what they changed and the changes are averaged.
+    """
     vocabulary, model = counts.vocabulary, new_model(counts.vocabulary)
     for number in range(rounds):
-        texts = training.select("text")
-        if counts.tokens > ROUND_TOKENS:
-            texts = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
+        texts = training.select("text").filter(F.pmod(F.xxhash64("text") + number, F.lit(rounds)) < readings)
 
         def run(batches: Iterator[pa.RecordBatch], start: Model = model) -> Iterator[pa.RecordBatch]:
             fitted = _fit(start, vocabulary, (_triples(*_tokens(part), vocabulary) for batch in batches for part in slices(batch)))
             change = np.concatenate([(new - old).ravel() for new, old in zip(fitted, start)])
-            pieces = [change[i:i + _PIECE].tobytes() for i in range(0, len(change), _PIECE)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())],
+            change = np.append(change, np.zeros(-len(change) % _PIECE, np.float32)).reshape(-1, _PIECE)
+            changed = np.flatnonzero(change.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(changed, pa.int32()), pa.array([_pack(change[i]) for i in changed], pa.binary())],
                                              names=["piece", "change"])
 
         schema = "piece int, change binary"
-        means = texts.mapInArrow(run, schema).repartition("piece").mapInArrow(_average, schema).toPandas().sort_values("piece")
+        means = texts.mapInArrow(run, schema).repartition("piece").mapInArrow(_average, schema).toPandas()
         if len(means):
-            change = np.frombuffer(b"".join(means["change"]), np.float32)
             ends = np.cumsum([p.size for p in model])
+            change = np.zeros((-(-ends[-1] // _PIECE), _PIECE), np.float32)
+            change[means["piece"]] = np.frombuffer(b"".join(means["change"]), np.float32).reshape(-1, _PIECE)
+            change = change.ravel()[:ends[-1]]
             model = Model(*(p + part.reshape(p.shape) for p, part in zip(model, np.split(change, ends[:-1]))))
     return model
 
