@@ -9,7 +9,8 @@ the occurrence repeats its own value in the same places.
 
 Windows of the tokens as they are find literal copies in the same join: a long run of
 an item, whatever its share of the item, and whole items that are short or mostly
-numbers.
+numbers.  An item of one or two words is everyday language inside a sentence, so it
+counts only where it makes up a whole line or sentence.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from reviewlake.session import materialize
 WINDOW = 8
 MIN_TOKENS = 5  # shorter templates are too common to prove a leak
 MIN_RUN = 32  # tokens of a literal excerpt
+MIN_PHRASE = 3  # shorter items must be a line or sentence of their own
 MIN_COVERAGE = 0.5
 MIN_CONSISTENCY = 0.9
 MAX_BROADCAST_WINDOWS = 200_000
 
 # Private-use characters stand for the placeholder types.
-NAME, NUMBER, UNIT = "", "", ""
+NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 # Measures and currencies that may follow a number.
 UNITS = ("mm cm m km in ft yd mi g kg lb oz t l ml s sec min h hr hrs ms hz kb mb gb tb usd eur gbp "
          "meter meters metre metres kilometer kilometers mile miles inch inches foot feet gram grams kilogram "
@@ -37,7 +39,7 @@ UNITS = ("mm cm m km in ft yd mi g kg lb oz t l ml s sec min h hr hrs ms hz kb m
 
 _NUMBER = r"\d+(?:[.,:]\d+)*"
 _TOKEN = rf"([{NAME}{NUMBER}{UNIT}]|{_NUMBER}|[\p{{L}}\p{{M}}]+)"
-_UNIT = rf"(?<=\d ?)(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{M}}])"
+_UNIT = rf"(?<=\d ?)(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{M}}])"
 _NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+(?![\p{L}\p{M}])"
 
 
@@ -83,15 +85,26 @@ def _item_windows(items: DataFrame, length: int) -> DataFrame:
     return kinds[0].unionByName(kinds[1])
 
 
+def _whole_sentences(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, item_id)`` where a line or sentence of the document is the item and nothing else."""
+    spelled = lambda text: F.array_join(_tokens(F.lower(text)), " ")
+    sentences = docs.select("doc_id", F.explode(F.split("text", r"\n+|[.!?;:]+(?=\s|$)")).alias("sentence"))
+    known = items.select("item_id", spelled(F.col("text")).alias("spelled"))
+    return sentences.select("doc_id", spelled(F.col("sentence")).alias("spelled")).join(known, "spelled").select("doc_id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, coverage, consistency)`` of every leak of ``items(item_id, text)`` into ``docs(doc_id, text)``.
 
     Null and empty texts hold no tokens and match nothing.  Items of fewer than eight
-    tokens are matched as one window, those under five literally only.  Repeated items are each reported.
+    tokens are matched as one window, those under five literally only, and those under three
+    only where they are a line or sentence.  Repeated items are each reported.
     """
     sized = items.select("item_id", "text", F.size(_tokens(F.col("text"))).alias("n")).filter("n > 0")
     sized = materialize(sized.withColumn("length", F.least("n", F.lit(WINDOW))).dropDuplicates(["item_id"]))
     lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # 1 to WINDOW
+    phrases = [n for n in lengths if n < MIN_PHRASE]
+    lengths = lengths[len(phrases):]
     found = None
     for length in lengths or [WINDOW]:
         windows = materialize(_item_windows(sized.filter(F.col("length") == length).select("item_id", "text"), length))
@@ -115,11 +128,15 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.array_union(*[F.collect_set(pair) for pair in pairs]).alias("pairs"))
     values = F.size(F.array_distinct(F.col("pairs.item_value")))
     consistency = F.when(F.col("literal") | (F.size("pairs") == 0), 1.0).otherwise(values / F.greatest(F.size("pairs"), F.lit(1)))
-    return seen.select("doc_id", "item_id", "literal", "matched", "needed", (F.col("matched") / F.col("total")).alias("coverage"),
+    leaks = seen.select("doc_id", "item_id", "literal", "matched", "needed", (F.col("matched") / F.col("total")).alias("coverage"),
                        consistency.alias("consistency")).filter(
         F.when(F.col("literal"), F.col("matched") >= F.col("needed"))
         .otherwise((F.col("coverage") >= MIN_COVERAGE) & (F.col("consistency") >= MIN_CONSISTENCY))
     ).groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"))
+    if not phrases:
+        return leaks
+    said = _whole_sentences(docs.select("doc_id", "text"), sized.filter(F.col("length") < MIN_PHRASE))
+    return leaks.unionByName(said.withColumns({"coverage": F.lit(1.0), "consistency": F.lit(1.0)}))
 
 
 def decontamination_job(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -87,14 +87,15 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``license_id`` names the licence that the whole text is, else null; ``notices``
     lists the licences named by lines of the text in alphabetical order.  Null and
-    empty texts match nothing.  Rows that repeat an id are each returned.
+    empty texts match nothing.  Rows that repeat an id are each returned.  ``known`` must be
+    small, as it is sent to every task; its size does not depend on the documents.
     """
     digests = materialize(text_digests(docs).withColumn("row", F.monotonically_increasing_id()))
     whole = known.filter("whole").groupBy("digest").agg(F.min("license_id").alias("license_id"))
     short = known.filter("not whole").select(F.col("digest").alias("line"), F.col("license_id").alias("notice"))
-    stated = (digests.select("row", F.explode("notices").alias("line")).join(short, "line")
+    stated = (digests.select("row", F.explode("notices").alias("line")).join(F.broadcast(short), "line")
               .groupBy("row").agg(F.array_sort(F.collect_set("notice")).alias("found")))
-    return digests.join(whole, "digest", "left").join(stated, "row", "left").select(
+    return digests.join(F.broadcast(whole), "digest", "left").join(stated, "row", "left").select(
         "doc_id", "license_id", F.coalesce("found", F.array().cast("array<string>")).alias("notices"))
 
 

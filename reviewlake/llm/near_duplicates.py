@@ -17,7 +17,8 @@ banded too.  Then:
    and a large family of merely related documents does not leave as pairs.
 4. Each such pair is confirmed on the full shingle sets of its texts.
 
-A pair at exactly 75 % similarity shares no band in about 5 of a million cases.
+A pair at exactly 75 % similarity shares no band in about 5 of a million cases, and its
+estimate is too low in fewer than one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.frames import connected_components, lookup, read_table
 from reviewlake.llm.wordhash import hash_runs, hash_words, mix, slices
+from reviewlake.operators.joins import skew_safe_join
 from reviewlake.session import materialize
 
 SHINGLE_WORDS = 5
@@ -38,6 +40,7 @@ SIMILARITY_PERCENT = 75
 REGISTERS = 256
 BANDS = 32
 BLOCK_DOCS = 256
+PAIRS_PER_TASK = 4096  # pairs of one document that are compared in one task
 _MANTISSA_BITS = 10
 _EMPTY = 0xFFFF
 
@@ -134,15 +137,22 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+
+    The leader of a large family is in very many pairs, so these are split over several tasks.
+    """
+    pairs = materialize(pairs)
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(PAIRS_PER_TASK, -(-pairs.count() // tasks))
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        _confirmed, "a bigint, b bigint")
+    both = skew_safe_join(skew_safe_join(pairs, left, "a", target_rows=most), right, "b", target_rows=most, spread_by=["a"],
+                          key_counts=pairs.groupBy("b").agg(F.count(F.lit(1)).alias("_rows")))
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a bigint, b bigint")
 
 
 def _may_link(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
-    """Whether the corrected similarity estimate, with 3.5 standard errors, and the sizes allow a link."""
+    """Whether the corrected similarity estimate, with 5 standard errors, and the sizes allow a link."""
     low, high = np.minimum(left_size, right_size), np.maximum(left_size, right_size)
     equal = (left == right).mean(axis=-1)
     ratio = low / np.maximum(high, 1)
@@ -150,7 +160,7 @@ def _may_link(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_
     estimate = (equal - chance) / (1 - chance)
     least = SIMILARITY_PERCENT / 100
     error = np.sqrt(least * (1 - least) * (1 / REGISTERS + 1 / np.maximum(high, 1)))
-    return (100 * low >= SIMILARITY_PERCENT * high) & (estimate >= least - 3.5 * error)
+    return (100 * low >= SIMILARITY_PERCENT * high) & (estimate >= least - 5 * error)
 
 
 def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

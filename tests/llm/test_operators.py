@@ -1,4 +1,4 @@
-"""Every corpus operator against a brute-force result on small tables with odd rows.
+"""Corpus operators against brute-force results or hand-worked cases on small tables with odd rows.
 
 The texts, pages and archives are made up for the tests, the damaged ones on purpose.
 """
@@ -11,9 +11,11 @@ import math
 import random
 import re
 import uuid
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.llm import (archives, decontamination, language, language_model, licenses, mixing, near_duplicates,
                             page_text, quality, url_filter)
@@ -297,3 +299,32 @@ def test_adverts_comments_and_link_lists_go_by_their_scores(page_weights):
     # Without scores of tags the link lists would stay.
     assert page_text.main_text(page, {f: 0.0 if f and f[0] != "." else w for f, w in page_weights.items()}) != "\n\n".join(text)
     assert page_text.main_text("<body><div class=notes>all there is</div>", page_weights) == "all there is"
+
+
+def test_everyday_words_count_as_an_item_only_by_themselves(spark):
+    items = spark.createDataFrame([(1, "Yes."), (2, "3.5 km"), (3, "it is 12 Miles from here to the old town gate")], "item_id bigint, text string")
+    texts = [(1, "well yes of course it is"), (2, "Is it far?\nyes"), (3, "YES"), (4, "So: 3.5 KM. Not more."), (5, "it is 3.5 km away"),
+             (6, "now it is 40 KM from here to the old town gate"), (7, None)]
+    got = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), items)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(2, 1), (3, 1), (4, 2), (6, 3)}
+
+
+def test_known_licences_are_not_shuffled_to(spark, docs):
+    plan = licenses.find_licenses(docs, licenses.known_digests(spark))._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"(\w+Join) \[(digest|line)#", plan)) == {("BroadcastHashJoin", "digest"), ("BroadcastHashJoin", "line")}
+
+
+def test_the_pairs_of_a_large_family_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_TASK", 50)
+    rnd = random.Random(31)
+    base = _prose(rnd, 300).split()
+    rows = [(i, " ".join(base[:k] + [f"x{i}"] + base[k + 1:])) for i, k in ((i, rnd.randrange(300)) for i in range(600))] + [(600, _prose(rnd, 50))]
+    got = near_duplicates.link_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in got if r.doc_id < 600} == {0} and len(got) == 601
+
+
+def test_held_out_documents_follow_the_checksum_of_their_id(spark):
+    ids = spark.range(300).withColumn("doc_id", F.when(F.col("id") > 0, F.col("id"))).select("doc_id")
+    for held_out, folds, fold in ((language_model.held_out, 10, 0), (language.held_out, 4, 2)):
+        for r in ids.select("doc_id", held_out(F.col("doc_id")).alias("out")).collect():
+            assert r.out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % folds == fold)
