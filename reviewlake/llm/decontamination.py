@@ -15,10 +15,10 @@ counts only where it makes up a whole line or sentence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.frames import read_table
+from reviewlake.llm.frames import lookup, read_table
 from reviewlake.session import materialize
 
 WINDOW = 8
@@ -47,42 +47,66 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(1))
 
 
-def token_windows(texts: DataFrame, length: int) -> DataFrame:
-    """One row per window of ``length`` tokens of ``text``.
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """One row per token of ``text``, with the windows of each of ``lengths`` that start there.
 
-    It has the window's position, the hashes of its template and of its tokens, and the
-    type and value of its first and last token.
+    ``template_n`` and ``literal_n`` are the hashes of a window of n tokens as a template and
+    as it is, null where the text ends before it.  ``kind_i`` and ``token_i`` are the
+    token i places further on, for the first and last tokens of the windows.
     """
     others = [c for c in texts.columns if c != "text"]
     template = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", _UNIT, UNIT), _NAME, NAME), _NUMBER, NUMBER)
     arrays = texts.select(*others, _tokens(F.lower("text")).alias("_raw"), _tokens(F.lower(template)).alias("_t"))
-    count = F.greatest(F.size("_t") - (length - 1), F.lit(0))
-    parts = [F.slice(f"_{kind}", i + 1, count).alias(f"{kind}{i}") for kind in ("t", "raw") for i in range(length)]
+    count = F.greatest(F.size("_t") - (min(lengths) - 1), F.lit(0))
+    parts = [F.slice(f"_{kind}", i + 1, count).alias(f"{kind}{i}") for kind in ("t", "raw") for i in range(max(lengths))]
     rows = arrays.select(*others, F.posexplode(F.arrays_zip(*parts)).alias("position", "w"))
-    slots = sum((F.col(f"w.t{i}").isin(NAME, NUMBER, UNIT).cast("int") for i in range(length)), F.lit(0))
-    return rows.select(*others, "position", F.xxhash64(*[f"w.t{i}" for i in range(length)]).alias("template"),
-                       F.xxhash64(F.lit("literal"), *[f"w.raw{i}" for i in range(length)]).alias("literal"),
-                       F.col("w.t0").alias("first_kind"), F.col("w.raw0").alias("first"),
-                       F.col(f"w.t{length - 1}").alias("last_kind"), F.col(f"w.raw{length - 1}").alias("last"), slots.alias("slots"))
+    whole = lambda n, value: F.when(F.col(f"w.t{n - 1}").isNotNull(), value)
+    hashes = [column for n in lengths for column in (
+        whole(n, F.xxhash64(*[f"w.t{i}" for i in range(n)])).alias(f"template_{n}"),
+        whole(n, F.xxhash64(F.lit("literal"), *[f"w.raw{i}" for i in range(n)])).alias(f"literal_{n}"))]
+    slots = [sum((F.col(f"w.t{i}").isin(NAME, NUMBER, UNIT).cast("int") for i in range(n)), F.lit(0)).alias(f"slots_{n}") for n in lengths]
+    ends = [F.col(f"w.{field}{i}").alias(f"{name}_{i}") for i in sorted({0, *(n - 1 for n in lengths)}) for field, name in (("t", "kind"), ("raw", "token"))]
+    return rows.select(*others, "position", *hashes, *slots, *ends)
 
 
-def _item_windows(items: DataFrame, length: int) -> DataFrame:
+def _of_length(lengths: list[int], name: str, back: int = 0) -> Column:
+    """The column ``name_n`` that belongs to the row's ``length`` n, or the one ``back`` places before it."""
+    return F.coalesce(*[F.when(F.col("length") == n, F.col(f"{name}_{n - back}")) for n in lengths])
+
+
+def item_windows(items: DataFrame, lengths: list[int]) -> DataFrame:
     """All literal windows of each item, and its template windows that hold at least as many words as slots.
 
-    ``needed`` is the number of literal windows that prove a copy, ``total`` that of the
-    item's windows of the same sort.  ``sure`` tells whether the window has the same
-    values wherever the item repeats it.
+    ``needed`` is the number of windows that prove a leak, ``total`` that of the item's
+    windows of the same sort.  ``sure`` tells whether the window has the same values wherever
+    the item repeats it.  ``leading`` marks the windows that the fewest items share, just so
+    many of them that no leak can do without them all.
     """
-    own = materialize(token_windows(items, length))
+    pick = lambda name, back=0: _of_length(lengths, name, back)
+    own = materialize(_windows(items, lengths).select(
+        "item_id", "length", "position", pick("template").alias("template"), pick("literal").alias("literal"), pick("slots").alias("slots"),
+        F.col("token_0").alias("first"), pick("token", 1).alias("last")).filter("literal is not null"))
     kinds = []
-    for kind, rows in (("literal", own), ("template", own.filter(F.lit(length >= MIN_TOKENS) & (F.col("slots") * 2 <= length)))):
+    for kind, rows in (("literal", own), ("template", own.filter((F.col("length") >= MIN_TOKENS) & (F.col("slots") * 2 <= F.col("length"))))):
         totals = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
         same = rows.groupBy("item_id", kind).agg((F.min(F.struct("first", "last")) == F.max(F.struct("first", "last"))).alias("sure"))
+        needed = F.least("total", MIN_RUN - F.col("length") + 1) if kind == "literal" else F.ceil(F.col("total") * MIN_COVERAGE)
         kinds.append(rows.join(totals, "item_id").join(same, ["item_id", kind]).select(
-            F.col(kind).alias("window"), F.lit(kind == "literal").alias("literal"), "item_id", F.col("position").alias("item_position"),
-            "total", F.least("total", F.lit(MIN_RUN - length + 1)).alias("needed"), "sure",
-            F.col("first").alias("item_first"), F.col("last").alias("item_last")))
-    return kinds[0].unionByName(kinds[1])
+            F.col(kind).alias("window"), F.lit(kind == "literal").alias("literal"), "item_id", "length", F.col("position").alias("item_position"),
+            "total", needed.cast("int").alias("needed"), "sure", F.col("first").alias("item_first"), F.col("last").alias("item_last")))
+    windows = kinds[0].unionByName(kinds[1])
+    shared = windows.groupBy("window").agg(F.count(F.lit(1)).alias("uses"))
+    rarest = Window.partitionBy("item_id", "literal").orderBy("uses", "window", "item_position")
+    return windows.join(shared, "window").withColumn(
+        "leading", F.row_number().over(rarest) <= F.col("total") - F.col("needed") + 1).drop("uses")
+
+
+def candidates(seen: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(doc_id, item_id)`` where the document holds a leading window of the item.
+
+    A phrase that many items share pairs a document with them only if it is most of their text.
+    """
+    return seen.select("doc_id", "window").distinct().join(windows.filter("leading").select("window", "item_id"), "window").select("doc_id", "item_id").distinct()
 
 
 def _whole_sentences(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -105,15 +129,21 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # 1 to WINDOW
     phrases = [n for n in lengths if n < MIN_PHRASE]
     lengths = lengths[len(phrases):]
-    found = None
-    for length in lengths or [WINDOW]:
-        windows = materialize(_item_windows(sized.filter(F.col("length") == length).select("item_id", "text"), length))
-        # Past this many windows the table is not broadcast and the join shuffles by window.
-        table = F.broadcast(windows) if windows.count() <= MAX_BROADCAST_WINDOWS else windows
-        own = token_windows(docs.select("doc_id", "text"), length)
-        own = own.select("*", F.explode(F.array("template", "literal")).alias("window")).drop("template", "literal", "slots")
-        hits = own.join(table, "window")
-        found = hits if found is None else found.unionByName(hits)
+    lengths = lengths or [WINDOW]
+    windows = materialize(item_windows(sized.filter(F.col("length") >= MIN_PHRASE).select("item_id", "length", "text"), lengths))
+    small = windows.count() <= MAX_BROADCAST_WINDOWS
+
+    # Documents are read once, for the windows that any item has.
+    own = _windows(docs.select("doc_id", "text"), lengths)
+    hashes = [f"{kind}_{n}" for n in lengths for kind in ("template", "literal")]
+    own = own.select("*", F.explode(F.array(*hashes)).alias("window")).drop(*hashes, *[f"slots_{n}" for n in lengths]).filter("window is not null")
+    known = windows.select("window", "length").distinct()
+    # Past the limit the table is not broadcast: the join shuffles, with common windows split over tasks.
+    seen = own.join(F.broadcast(known), "window") if small else lookup(own, known, ["window"], "position").filter("length is not null")
+    seen = materialize(seen.select("doc_id", "position", "window", F.col("kind_0").alias("first_kind"), F.col("token_0").alias("first"),
+                                   _of_length(lengths, "kind", 1).alias("last_kind"), _of_length(lengths, "token", 1).alias("last")))
+    table = F.broadcast(windows) if small else windows
+    found = seen.join(candidates(seen, windows).join(table, "item_id"), ["doc_id", "window"])
     # An occurrence is a set of hits at one distance between document and item.  Values of another
     # length move the distance, so ranges as wide as the item count too, in two grids, and the whole document.
     shift, width = F.col("position") - F.col("item_position"), F.col("total") + WINDOW - 1
@@ -130,8 +160,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     consistency = F.when(F.col("literal") | (F.size("pairs") == 0), 1.0).otherwise(values / F.greatest(F.size("pairs"), F.lit(1)))
     leaks = seen.select("doc_id", "item_id", "literal", "matched", "needed", (F.col("matched") / F.col("total")).alias("coverage"),
                        consistency.alias("consistency")).filter(
-        F.when(F.col("literal"), F.col("matched") >= F.col("needed"))
-        .otherwise((F.col("coverage") >= MIN_COVERAGE) & (F.col("consistency") >= MIN_CONSISTENCY))
+        (F.col("matched") >= F.col("needed")) & (F.col("consistency") >= MIN_CONSISTENCY)
     ).groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"))
     if not phrases:
         return leaks

@@ -309,6 +309,18 @@ def test_everyday_words_count_as_an_item_only_by_themselves(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(2, 1), (3, 1), (4, 2), (6, 3)}
 
 
+def test_a_phrase_of_many_items_pairs_no_document_with_them(spark):
+    rnd = random.Random(41)
+    phrase = "read the passage below and then choose the one best answer from the list"
+    items = [(i, f"{phrase} {_prose(rnd, 40)}") for i in range(50)]
+    texts = [(1, f"we ask them to {phrase} of words"), (2, f"so {items[7][1]} ok"), (3, None)]
+    docs, bench = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    windows = decontamination.item_windows(bench.withColumn("length", F.lit(8)), [8])
+    common = windows.groupBy("window").agg(F.countDistinct("item_id").alias("items")).filter("items = 50").select(F.lit(1).alias("doc_id"), "window")
+    assert common.count() > 0 and decontamination.candidates(common, windows).count() == 0
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == {(2, 7)}
+
+
 def test_known_licences_are_not_shuffled_to(spark, docs):
     plan = licenses.find_licenses(docs, licenses.known_digests(spark))._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"(\w+Join) \[(digest|line)#", plan)) == {("BroadcastHashJoin", "digest"), ("BroadcastHashJoin", "line")}
