@@ -150,3 +150,18 @@ def test_streams_of_reviews_and_listings_meet_whichever_comes_first(spark, scrat
     expected = (staging.stage_reviews(reviews).select(*columns).join(staging.stage_games(games).select("app_id", "title", "price_final"), "app_id")
                 .select("review_id", "app_id", "user_id", "date", "is_recommended", "hours", "title", "price_final"))
     assert_same_rows([tuple(r) for r in spark.table(table).collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_a_repeated_batch_of_listed_reviews_adds_nothing_and_no_state_is_kept(spark, scratch):
+    path = lambda name: scratch / f"{name}-{uuid.uuid4().hex[:8]}"
+    reviews_dir, games_dir, checkpoint, table = path("reviews"), path("games"), path("ckpt"), f"work.listed_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(GOLDEN_REVIEWS, REVIEWS_DDL).write.parquet(str(reviews_dir))
+    spark.createDataFrame(GOLDEN_GAMES, GAMES_DDL).write.parquet(str(games_dir))
+    run = lambda: stream_reviews_with_listings(spark, str(reviews_dir), str(games_dir), str(checkpoint), table).awaitTermination()
+    run()
+    first = [tuple(r) for r in spark.table(table).collect()]
+    assert first and not any((checkpoint / "state").glob("*"))
+    for note in ("0", ".0.crc"):  # as if the job had stopped before it noted the batch as done
+        (checkpoint / "commits" / note).unlink(missing_ok=True)
+    run()
+    assert_same_rows([tuple(r) for r in spark.table(table).collect()], first)
