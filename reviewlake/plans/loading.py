@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake import schemas as S
@@ -35,11 +36,16 @@ def merge_review_delivery(delivery: DataFrame, table: str) -> DataFrame:
     """Stage a raw review delivery and append reviews not yet in ``table``.
 
     Repeated rows of a review are identical, so one row per ``review_id`` is
-    kept (a hash aggregate, spread evenly by review id); the anti join against
-    the ids already stored makes a rerun add nothing.
+    kept.  Reviews already stored leave first, so a rerun adds nothing and only new
+    reviews are searched for repeats, where the join has already brought them together.
+    All rows are staged before, so an unfit one fails the job even if it is stored.
     """
-    staged = staging.stage_reviews(delivery).dropDuplicates(["review_id"])
-    return insert_ignore(staged, table, "review_id")
+    staged = staging.stage_reviews(delivery)
+    if not delivery.sparkSession.catalog.tableExists(table):
+        return append_table(staged.dropDuplicates(["review_id"]), table)
+    stored = delivery.sparkSession.table(table).select("review_id", F.lit(True).alias("_stored"))
+    unseen = staged.join(stored, "review_id", "left").filter(F.col("_stored").isNull()).drop("_stored")
+    return append_table(unseen.dropDuplicates(["review_id"]), table)
 
 
 def insert_metadata_records(lines: DataFrame, table: str, order: str = "line_no") -> DataFrame:

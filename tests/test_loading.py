@@ -16,7 +16,7 @@ from reviewlake.sinks.files import read_headerless_csv, write_headerless_csv
 from reviewlake.sinks.tables import insert_ignore, refresh_table
 from reviewlake.sources.files import read_csv, read_text_lines
 
-from inputs import GOLDEN_LINES, write_inputs
+from inputs import GOLDEN_LINES, REVIEWS_DDL, write_inputs
 
 
 def _path(scratch, name):
@@ -153,3 +153,19 @@ def test_json_lines_keep_their_values_and_fail_on_a_malformed_line(spark, scratc
     spark.createDataFrame([('{"app_id": 3, ',)], "line string").write.mode("append").text(folder)
     with pytest.raises(Exception):
         read_jsonl(spark, folder).collect()
+
+
+def test_merge_looks_for_repeats_only_among_new_reviews(spark, monkeypatch):
+    table = f"work.merged_{uuid.uuid4().hex[:8]}"
+    delivery = spark.createDataFrame([(1, 0, 0, "2022-01-01", "true", 1.0, 1, n) for n in (1, 2, 2)], REVIEWS_DDL)
+    loading.merge_review_delivery(delivery, table)
+    added = []
+    monkeypatch.setattr(loading, "append_table", lambda df, name: added.append(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loading.merge_review_delivery(delivery, table)
+        plan = added[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.rindex("Aggregate") < plan.index("Exchange")  # the plan lists the last step first
