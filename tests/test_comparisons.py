@@ -165,3 +165,16 @@ def test_a_repeated_batch_of_listed_reviews_adds_nothing_and_no_state_is_kept(sp
         (checkpoint / "commits" / note).unlink(missing_ok=True)
     run()
     assert_same_rows([tuple(r) for r in spark.table(table).collect()], first)
+
+
+def test_erasure_reads_its_requests_once(spark, golden):
+    jobs.run_full_refresh(spark, golden)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(user_id):
+        reads.add(1)
+        return user_id
+
+    requests = spark.createDataFrame([(100,), (5555,)], "user_id bigint").select(F.udf(counted, "bigint")("user_id").alias("user_id"))
+    erasure.erase_users(spark, requests)
+    assert reads.value == 2
